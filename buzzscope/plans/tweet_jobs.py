@@ -450,3 +450,39 @@ FROM p
 def tweet_report_tables_top(spark: SparkSession, root: str, k: int) -> DataFrame:
     """The report tables with ``k`` rows per table (prefix law check)."""
     return top_k(tweet_stats(spark, root), k, by=("dimension",))
+
+
+def tweet_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Collected tweet lines that are not valid records under the fixed schema."""
+    from buzzscope.sources.tweets import tweet_json_rejects as rejects
+
+    return rejects(tables.tweet_json(spark, root))
+
+
+def raw_period_lines(spark: SparkSession, root: str, collection: str | None = None, period: str | None = None):
+    """The collected tweet lines of one collection and one file day or month,
+    selected by file path.  By default: the first listed collection and the
+    newest file day found among its lines."""
+    from buzzscope.sources.tweets import path_collection, path_file_date, select_period_lines
+
+    lines = tables.tweet_json(spark, root)
+    c = default_collection(spark, root) if collection is None else collection
+    if period is None:
+        row = lines.where(path_collection("file_path") == c).select(F.max(path_file_date("file_path")).alias("d")).first()
+        if row is None or row["d"] is None:
+            raise ValueError(f"collection {c!r} has no lines")
+        period = str(row["d"])
+    return select_period_lines(lines, c, period)
+
+
+RAW_PERIOD_LINES_SQL = r"""
+WITH c AS (SELECT min(collection) AS c FROM collections),
+l AS (SELECT file_path, line,
+        regexp_extract(file_path, '(?:^|/)(?:searches|timelines)/(.+)/(\d{4})/(\d{2})/(\d{2})\.gz$', 1) AS coll,
+        regexp_extract(file_path, '(?:^|/)(?:searches|timelines)/(.+)/(\d{4})/(\d{2})/(\d{2})\.gz$', 2) || '-' ||
+        regexp_extract(file_path, '(?:^|/)(?:searches|timelines)/(.+)/(\d{4})/(\d{2})/(\d{2})\.gz$', 3) || '-' ||
+        regexp_extract(file_path, '(?:^|/)(?:searches|timelines)/(.+)/(\d{4})/(\d{2})/(\d{2})\.gz$', 4) AS day
+      FROM tweet_json),
+d AS (SELECT max(day) AS d FROM l WHERE coll = (SELECT c FROM c) AND day <> '--')
+SELECT file_path, line FROM l WHERE coll = (SELECT c FROM c) AND day = (SELECT d FROM d)
+"""

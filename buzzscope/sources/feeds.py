@@ -12,9 +12,11 @@ expressions, and lines are deduplicated before they are parsed.
 from __future__ import annotations
 
 import os
+import sys
 import xml.etree.ElementTree as ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ PARSED_ITEM = T.StructType(
 
 _XML_SPACE = " \t\r\n"
 
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_item(line: str | None) -> tuple:
     """(valid, title, link, description, pubDate, rss_source, rss_language,
