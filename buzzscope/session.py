@@ -17,7 +17,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "buzzscope", master: str | None = None, shuffle_partitions: int | None = None):
+def build_session(
+    app_name: str = "buzzscope",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+):
     """A session with the settings the jobs are written for: adaptive
     execution (partition coalescing and skew-join splitting) and UTC as the
     session zone.  The jobs never depend on the session zone for their
@@ -35,6 +40,8 @@ def build_session(app_name: str = "buzzscope", master: str | None = None, shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
