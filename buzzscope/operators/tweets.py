@@ -139,6 +139,16 @@ def top_hashtags(tweets: DataFrame, k: int = 20, min_occurs: int = 2) -> DataFra
     return top_k(hashtag_counts(tweets, min_occurs), k)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue
+    from the stored copy (lineage cut, so a lost executor does not force a
+    recomputation from the raw tables)."""
+    from buzzscope.session import work_dir
+
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 REPORTED_TOP = ("hashtags", "users_mentions", "users", "reply_to_user", "sources", "langs")
 
 
@@ -146,8 +156,12 @@ def report_tables(stats: DataFrame, top: int = 20, media_top: int = 6, by: Seque
     """Ranked report tables from long-form statistics: the first ``top`` rows of
     hashtags, mentions, authors, reply targets, clients and languages, the first
     ``media_top`` images and every day of the daily series.  Words are not
-    reported."""
+    reported.
+
+    The statistics are checkpointed once, so the three rankings read one
+    small stored table instead of each recomputing the statistics."""
     keys = (*by, "dimension")
+    stats = materialize(stats)
     ranked = top_k(stats.where(F.col("dimension").isin(*REPORTED_TOP)), top, keys)
     media = top_k(stats.where(F.col("dimension") == "media"), media_top, keys)
     days = daily_series(stats.where(F.col("dimension") == "tweets_by_day"), keys)
