@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A link to delete before counting words: 'http://' (or 'htt://') up to the
 # end of its line.  'https://' is not matched, so secure links survive as words.
 LINK_LINE = r"htt(?:p)?://[^\n]*"
+# A link as one token: 'http://' or 'https://' up to the next white space.
+LINK_TOKEN = r"https?://[^\t-\r\x1c-\x20\x85\p{Z}]+"
 # Punctuation that becomes a space before words are split: ! " # ' ( ) , . / : ? @ \ - and the digits.
 WORD_PUNCTUATION = r"[!\"#'(),./0-9:?@\\-]"
 # Unicode white space, as a run: the separators of words.
@@ -48,11 +50,16 @@ def clean_feed_text(c: Column | str) -> Column:
     return F.translate(_col(c), "\"'\n\t", "    ")
 
 
-def normalize_words(c: Column | str) -> Column:
-    """Text prepared for word counting: links deleted to the end of their line,
-    quote marks and line breaks spaced, lower-cased, punctuation and digits
-    spaced."""
-    no_links = F.regexp_replace(_col(c), LINK_LINE, "")
+def normalize_words(c: Column | str, links: str = "line") -> Column:
+    """Text prepared for word counting: links deleted, quote marks and line
+    breaks spaced, lower-cased, punctuation and digits spaced.
+
+    ``links="line"`` deletes from 'http://' (or 'htt://') to the end of its
+    line, as the statistics always have; ``links="token"`` deletes just the
+    link itself, secure links included."""
+    if links not in ("line", "token"):
+        raise ValueError("links must be 'line' or 'token'")
+    no_links = F.regexp_replace(_col(c), LINK_LINE if links == "line" else LINK_TOKEN, "")
     spaced = F.translate(no_links, "\"'\n\t\r", "     ")
     return F.regexp_replace(F.lower(spaced), WORD_PUNCTUATION, " ")
 
@@ -62,9 +69,9 @@ def tokenize(c: Column | str) -> Column:
     return F.array_remove(F.split(_col(c), WHITE_SPACE_RUN), "")
 
 
-def word_tokens(c: Column | str) -> Column:
+def word_tokens(c: Column | str, links: str = "line") -> Column:
     """The words of a text, as the word statistics count them."""
-    return tokenize(normalize_words(c))
+    return tokenize(normalize_words(c, links))
 
 
 def client_name(c: Column | str) -> Column:
@@ -133,10 +140,10 @@ def html_escape(c: Column | str) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
-def tsv_value(c: Column | str) -> Column:
+def tsv_value(c: Column | str, null_value: str = "") -> Column:
     """A value as one tab-separated field: tab, CR and LF become spaces and
-    null becomes the empty string."""
-    return F.coalesce(F.translate(_col(c).cast("string"), "\t\r\n", "   "), F.lit(""))
+    null becomes ``null_value`` (the empty string unless asked otherwise)."""
+    return F.coalesce(F.translate(_col(c).cast("string"), "\t\r\n", "   "), F.lit(null_value))
 
 
 def upper_contains(text: Column | str, word: Column | str) -> Column:

@@ -35,9 +35,15 @@ def parsed_lines(lines: DataFrame, keys: Sequence[str] = ("file_date", "line"))
     return parse_items(lines.select(*keys).distinct())
 
 
-def valid_items(lines: DataFrame, keys: Sequence[str] = ("file_date", "line")) -> DataFrame:
-    """Distinct well-formed lines with their raw fields as columns."""
+def valid_items(lines: DataFrame, keys: Sequence[str] = ("file_date", "line"), strict: bool = False) -> DataFrame:
+    """Distinct well-formed lines with their raw fields as columns.  With
+    ``strict`` the job fails when any line is malformed instead of
+    quarantining it (this checks the lines at once)."""
     parsed = parsed_lines(lines, keys)
+    if strict:
+        bad = parsed.where(~F.col("item.valid")).select("line").first()
+        if bad is not None:
+            raise ValueError(f"malformed feed line: {bad['line'][:200]!r}")
     return parsed.where(F.col("item.valid")).select(*keys, "item.*").drop("valid")
 
 

@@ -128,6 +128,50 @@ def tweet_stats(
     ).select(*by, "dimension", "item", "n")
 
 
+def dimension_counts(tweets: DataFrame, dimension: str, min_occurs: int = 2) -> DataFrame:
+    """One tweet frequency table, (item, n): 'tweets_by_day', 'hashtags',
+    'langs', 'reply_to_user', 'sources', 'words', 'users_mentions', 'media'
+    or 'users'."""
+    stats = tweet_stats(tweets, min_occurs=min_occurs)
+    return stats.where(F.col("dimension") == dimension).select("item", "n")
+
+
+def tweets_by_day(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    """Distinct records per UTC posting day."""
+    return dimension_counts(tweets, "tweets_by_day", min_occurs)
+
+
+def language_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "langs", min_occurs)
+
+
+def reply_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "reply_to_user", min_occurs)
+
+
+def client_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "sources", min_occurs)
+
+
+def word_counts(tweets: DataFrame, min_occurs: int = 2, links: str = "line") -> DataFrame:
+    """Word occurrences over distinct records; see ``normalize_words`` for
+    the link modes."""
+    words = distinct_records(tweets).select(F.explode(word_tokens("text", links)).alias("item"))
+    return count_values(words, min_occurs=min_occurs)
+
+
+def mention_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "users_mentions", min_occurs)
+
+
+def media_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "media", min_occurs)
+
+
+def author_counts(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
+    return dimension_counts(tweets, "users", min_occurs)
+
+
 def hashtag_counts(tweets: DataFrame, min_occurs: int = 2, min_length: int = 3) -> DataFrame:
     """Occurrences of each lower-cased hashtag over distinct records."""
     tags = distinct_records(tweets).select(F.explode("hashtags").alias("tag"))

@@ -134,3 +134,36 @@ def test_keyword_case_and_wildcards_are_literal(small_tweets):
     assert ops.keyword_pattern_search(small_tweets, "sp_rk").count() == 3
     assert ops.keyword_pattern_search(small_tweets, "s%g").count() == 1
     assert ops.keyword_pattern_search(small_tweets, "it's").count() == 0
+
+
+def test_named_counts_and_link_modes(small_tweets):
+    assert sorted(tuple(r) for r in ops.client_counts(small_tweets).collect()) == [("Web App", 2), ("web", 2)]
+    assert sorted(tuple(r) for r in ops.tweets_by_day(small_tweets).collect()) == [("2014-12-01", 2), ("2014-12-02", 2)]
+    token_words = {r.item: r.n for r in ops.word_counts(small_tweets, links="token").collect()}
+    assert token_words == {"spark": 2, "rocks": 2, "café": 2}
+    line_words = {r.item: r.n for r in ops.word_counts(small_tweets).collect()}
+    assert line_words == {"spark": 2, "rocks": 2, "café": 2}
+    once = {r.item: r.n for r in ops.word_counts(small_tweets, min_occurs=1, links="token").collect()}
+    assert once["lost"] == 1 and "https" not in once
+    assert "lost" not in {r.item for r in ops.word_counts(small_tweets, min_occurs=1).collect()}
+
+
+def test_strict_feed_parse_fails_fast(small_feed):
+    with pytest.raises(ValueError):
+        feed_ops.valid_items(small_feed, strict=True)
+    assert feed_ops.valid_items(small_feed.where("line NOT LIKE '%broken%'"), strict=True).count() == 3
+
+
+def test_query_tweets_binds_values(small_tweets):
+    from buzzscope.sources.tweets import query_tweets
+
+    found = query_tweets(small_tweets, "SELECT DISTINCT id FROM tweets WHERE upper(text) LIKE :w", {"w": "%CAF%"})
+    assert sorted(r.id for r in found.collect()) == [3, 4]
+
+
+def test_tsv_null_value(spark, tmp_path):
+    from buzzscope.sources.results import write_tsv
+
+    df = spark.createDataFrame([("a\tb", None)], "x string, y string")
+    write_tsv(df, str(tmp_path / "out"), ["x", "y"], single_file=True, null_value="None")
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["a b\tNone"]
