@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from buzzscope.session import work_dir
 
 BROADCAST_NODES = 2_000_000
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 10
 
 
 def _nodes_for_join(nodes: DataFrame, n_nodes: int) -> DataFrame:
@@ -31,16 +31,24 @@ def pagerank(
     nodes: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 2e-5,
-    max_iter: int = 200,
+    max_iter: int = 300,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges`` has (src, dst, w); nodes are every src and dst plus the
-    ``node`` column of ``nodes`` when given.  Rank flows
-    along out-edges in proportion to weight; the rank of nodes without
-    out-edges is spread evenly over all nodes.  Iterates until the largest
-    relative change of a rank in one round is below ``tol``; the remaining
-    error is then below tol * damping / (1 - damping).  Returns (node, rank)."""
+    ``node`` column of ``nodes`` when given.  Rank flows along out-edges in
+    proportion to weight; the rank of nodes without out-edges is spread
+    evenly over all nodes.  Returns (node, rank), ranks summing to 1.
+
+    With a uniform teleport, the ranks are proportional to the solution of
+    x = (1 - damping)/N + damping * P x, where P leaves the rank of nodes
+    without out-edges behind.  That iteration needs no global sum per round
+    (each round is one join and one aggregation, referencing the previous
+    round once); the ranks are x divided by its sum, taken once at the end.
+    Every few rounds the ranks are checkpointed (each round's plan then
+    refers to the one before it once) and compared with the previous
+    checkpoint; it stops when the largest relative change per round is below
+    ``tol``, leaving a relative error below tol * damping / (1 - damping)."""
     spark = edges.sparkSession
     work_dir(spark)
     edges = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -50,38 +58,31 @@ def pagerank(
     all_nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
         all_nodes = all_nodes.union(nodes.select("node"))
-    nodes = all_nodes.distinct().join(
-        out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left"
-    ).select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint()
-    n = nodes.count()
+    node_table = all_nodes.distinct().checkpoint()
+    n = node_table.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    base = F.lit((1 - damping) / n)
+    ranks = node_table.select("node", base.alias("x")).checkpoint()
+    settled = ranks
     for i in range(1, max_iter + 1):
         contrib = (
-            links.join(_nodes_for_join(ranks.select(F.col("node").alias("src"), "rank"), n), "src")
+            links.join(_nodes_for_join(ranks.select(F.col("node").alias("src"), "x"), n), "src")
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            "has_out",
-            (
-                F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))
-            ).alias("rank"),
-            F.col("rank").alias("previous"),
+        ranks = node_table.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
         )
         if i % CHECKPOINT_EVERY == 0 or i == max_iter:
-            new = new.checkpoint()
-            change = new.agg(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
-            ranks = new.drop("previous")
-            if change is not None and change < tol:
+            ranks = ranks.checkpoint()
+            compared = ranks.join(settled.withColumnRenamed("x", "previous"), "node")
+            change = compared.agg(F.max(F.abs(F.col("x") - F.col("previous")) / F.col("x"))).first()[0]
+            settled = ranks
+            if change is not None and change < tol * CHECKPOINT_EVERY:
                 break
-        else:
-            ranks = new.drop("previous")
-    return ranks.select("node", "rank")
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
