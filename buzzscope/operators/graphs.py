@@ -16,14 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzscope.operators.joins import BROADCAST_ROWS, SALTS
 from buzzscope.session import work_dir
 
-BROADCAST_NODES = 2_000_000
 CHECKPOINT_EVERY = 10
 
 
-def _nodes_for_join(nodes: DataFrame, n_nodes: int) -> DataFrame:
-    return F.broadcast(nodes) if n_nodes <= BROADCAST_NODES else nodes
+def _with_node_values(edges: DataFrame, values: DataFrame, key: str, n_nodes: int) -> DataFrame:
+    """Edges joined to the value of their ``key`` node.  The node table's size
+    is known (``n_nodes``): it is broadcast below the bound; above it the
+    join is salted on the edge's other end, so a node with a very large
+    number of edges is split over many tasks."""
+    if n_nodes <= BROADCAST_ROWS:
+        return edges.join(F.broadcast(values), key)
+    other = [c for c in edges.columns if c != key]
+    salted = edges.withColumn("_salt", F.pmod(F.xxhash64(*other), F.lit(SALTS)))
+    spread = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(spread, [key, "_salt"]).drop("_salt")
 
 
 def pagerank(
@@ -67,7 +76,7 @@ def pagerank(
     settled = ranks
     for i in range(1, max_iter + 1):
         contrib = (
-            links.join(_nodes_for_join(ranks.select(F.col("node").alias("src"), "x"), n), "src")
+            _with_node_values(links, ranks.select(F.col("node").alias("src"), "x"), "src", n)
             .groupBy("dst")
             .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
@@ -100,7 +109,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     n = labels.count()
     for _ in range(max_iter):
         offers = (
-            und.join(_nodes_for_join(labels.select(F.col("node").alias("a"), "label"), n), "a")
+            _with_node_values(und, labels.select(F.col("node").alias("a"), "label"), "a", n)
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("label").alias("offer"))
         )

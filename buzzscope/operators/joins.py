@@ -1,0 +1,40 @@
+"""Joining a large table to a smaller lookup table whose keys may be hot.
+
+The lookup side is broadcast only when its counted size is under a bound.
+Beyond it the join is salted: each large-side row takes one of ``salts``
+sub-keys, derived from its own content (so a retried task computes the same
+one), and the lookup side is repeated once per sub-key.  A key holding a
+third of the large side is then spread over ``salts`` tasks instead of one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+SALTS = 32
+
+
+def lookup_join(
+    large: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_from: Sequence[str] | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``large`` joined to ``small`` on the columns ``on`` (``how`` is
+    'inner' or 'left', keeping the rows of ``large``).  ``salt_from`` names the
+    large-side columns that spread a hot key (default: all of them)."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if small.count() <= broadcast_rows:
+        return large.join(F.broadcast(small), list(on), how)
+    spread = list(salt_from) if salt_from else large.columns
+    salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")

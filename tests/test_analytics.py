@@ -17,7 +17,7 @@ from buzzscope.operators import tweets as ops
 from buzzscope.plans import analytics_jobs as jobs
 from buzzscope.sources import tables
 from tests import reference_python as ref
-from tests.conftest import data_root
+from tests.conftest import data_root, normalize
 
 
 def test_distinct_author_estimates(spark, sf001):
@@ -184,3 +184,36 @@ def test_data_root_is_required(monkeypatch):
     monkeypatch.delenv("TEST_DATA_DIR", raising=False)
     with pytest.raises(RuntimeError):
         data_root()
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from buzzscope.operators.joins import lookup_join
+
+    # A hot key: most rows of the large side share key 1.
+    large = spark.range(0, 5000).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE 1 END AS k", "id AS v")
+    small = spark.range(0, 5000).selectExpr("id AS k", "id * 2 AS w")
+    plain = normalize(large.join(small, "k", "left").collect())
+    assert normalize(lookup_join(large, small, ["k"], "left", broadcast_rows=10).collect()) == plain
+    assert normalize(lookup_join(large, small, ["k"], "left").collect()) == plain
+
+
+def test_graphs_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "BROADCAST_ROWS", 0)
+    edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("x", "y")], "a string, b string")
+    got = {r.node: r.component for r in graphs.connected_components(edges).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
+    ranks = graphs.pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, w double"))
+    assert {r.node: round(r.rank, 6) for r in ranks.collect()} == {"a": 0.5, "b": 0.5}
+
+
+def test_watch_list_chunks_are_bounded(spark, monkeypatch):
+    from buzzscope.operators import search
+
+    monkeypatch.setattr(search, "WORDS_PER_BROADCAST", 7)
+    words = spark.range(0, 100).selectExpr("id AS word_id", "concat('w', id) AS word")
+    chunked, chunks = search._word_chunks(words)
+    sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
+    assert max(sizes) <= 7 and sum(sizes) == 100 and chunks >= 15
+    texts = spark.createDataFrame([("w1 w22 w99",)], "t string")
+    hits = {r.word_id for r in search.match_words(texts, F.col("t"), words).collect()}
+    assert hits == {1, 2, 9, 22, 99}
