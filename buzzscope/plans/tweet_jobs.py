@@ -486,3 +486,12 @@ l AS (SELECT file_path, line,
 d AS (SELECT max(day) AS d FROM l WHERE coll = (SELECT c FROM c) AND day <> '--')
 SELECT file_path, line FROM l WHERE coll = (SELECT c FROM c) AND day = (SELECT d FROM d)
 """
+
+
+def raw_tweet_stats(spark: SparkSession, root: str, min_occurs: int = 2) -> DataFrame:
+    """The nine frequency tables computed straight from the raw collected
+    JSON lines: valid lines are read with the fixed schema (malformed ones
+    are left to the quarantine) and counted like the stored tweets."""
+    from buzzscope.sources.tweets import scan_tweet_lines
+
+    return ops.tweet_stats(scan_tweet_lines(tables.tweet_json(spark, root)), min_occurs=min_occurs)

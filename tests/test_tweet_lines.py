@@ -100,3 +100,35 @@ def test_hand_made_lines(spark):
     parsed = scan_tweet_lines(df).where("id = 1 AND text = 'a'").first()
     assert parsed.user.screenName == "x" and [h.text if h else None for h in parsed.hashtagEntities] == ["t", None]
     assert parsed.collection == "x" and str(parsed.file_date) == "2026-03-01"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_raw_tweet_stats_equal_stats_of_python_parsed_lines(spark, scale):
+    from buzzscope.operators import tweets as ops
+    from buzzscope.schemas import TWEET
+
+    root = os.path.join(data_root(), scale)
+    lines = duckdb.sql(f"SELECT line FROM '{root}/tweet_json.parquet'").fetchall()
+    records = []
+    for (line,) in lines:
+        if blank(line) or not valid_record(line):
+            continue
+        obj = json.loads(line)
+        user = obj.get("user")
+        records.append(
+            (
+                obj.get("id"),
+                obj.get("createdAt"),
+                obj.get("text"),
+                obj.get("source"),
+                obj.get("lang"),
+                obj.get("inReplyToScreenName"),
+                None if user is None else tuple(user.get(f.name) for f in TWEET["user"].dataType.fields),
+                *[
+                    None if obj.get(name) is None else [None if e is None else (e.get(field),) for e in obj[name]]
+                    for name, field in ENTITIES.items()
+                ],
+            )
+        )
+    parsed = spark.createDataFrame(records, TWEET)
+    assert normalize(tweet_jobs.raw_tweet_stats(spark, root).collect()) == normalize(ops.tweet_stats(parsed).collect())
