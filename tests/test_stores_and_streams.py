@@ -118,3 +118,41 @@ def test_stream_restart_and_batches(spark, sf001, tmp_path):
     assert rows(streams.current_tweet_stats(spark, store)) == first == rows(ops.tweet_stats(tw))
     batches = [d for d in os.listdir(store) if d.startswith("batch=")]
     assert len(batches) >= 4
+
+
+def test_exports_round_trip(spark, sf001, tmp_path):
+    from buzzscope.operators import feeds as feed_ops
+    from buzzscope.operators import search
+    from buzzscope.plans import exports
+    from buzzscope.schemas import FEED_DIMENSIONS, KEYWORD_DIMENSIONS, TWEET_DIMENSIONS
+
+    tw, fl = tables.tweets(spark, sf001), tables.feed_lines(spark, sf001)
+
+    def loaded(folder, dims):
+        parts = [results.read_counts(spark, os.path.join(folder, d)).select(F.lit(d).alias("dimension"), "item", "n") for d in dims]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return rows(out)
+
+    def spaced(stats):
+        return rows(stats.select("dimension", F.translate("item", "\t\r\n", "   ").alias("item"), "n"))
+
+    target = str(tmp_path / "tweets")
+    exports.export_tweet_stats(tw, target, include_texts=True)
+    assert loaded(target, TWEET_DIMENSIONS) == spaced(ops.tweet_stats(tw))
+    assert spark.read.text(os.path.join(target, "users_details")).count() == ops.latest_profiles(tw).count()
+    assert spark.read.text(os.path.join(target, "tweets")).count() == ops.tweet_texts(tw).count()
+
+    day = feed_jobs.resolve_day(spark, sf001)
+    target = str(tmp_path / "feeds")
+    exports.export_feed_stats(fl, day, target)
+    news = feed_ops.day_news(fl, day)
+    assert loaded(target, FEED_DIMENSIONS) == spaced(feed_ops.feed_stats(news))
+    assert spark.read.text(os.path.join(target, "news")).count() == news.count()
+
+    target = str(tmp_path / "keywords")
+    exports.export_keyword_stats(tw, fl, "Tramline", target)
+    items = search.keyword_items(tw, fl, "Tramline")
+    assert loaded(os.path.join(target, "Tramline"), KEYWORD_DIMENSIONS) == spaced(search.keyword_stats(items))
+    assert spark.read.text(os.path.join(target, "Tramline", "news")).count() == items.count()
