@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what each job returns.
+"""Shared pieces of the SQL that states what each job returns.
 
 The statements are written for DuckDB over the stored tables registered as
 views under their own names; tests run them next to the Spark jobs and

@@ -16,7 +16,7 @@ from buzzscope.operators import graphs
 from buzzscope.operators import tweets as ops
 from buzzscope.plans import analytics_jobs as jobs
 from buzzscope.sources import tables
-from tests import reference_python as ref
+from tests import plain_rules as ref
 from tests.conftest import data_root, normalize
 
 

@@ -1,5 +1,5 @@
 """Feed and keyword jobs over whole tables, against the plain-Python rules
-of ``reference_python`` run line by line."""
+of ``plain_rules`` run line by line."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from buzzscope.plans import feed_jobs, search_jobs
-from tests import reference_python as ref
+from tests import plain_rules as ref
 from tests.conftest import data_root, normalize
 
 
