@@ -167,3 +167,10 @@ def test_tsv_null_value(spark, tmp_path):
     df = spark.createDataFrame([("a\tb", None)], "x string, y string")
     write_tsv(df, str(tmp_path / "out"), ["x", "y"], single_file=True, null_value="None")
     assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["a b\tNone"]
+
+
+def test_reading_files_leaves_the_schema_alone(small_tweets):
+    from buzzscope.schemas import TWEET
+
+    assert "_corrupt_record" in small_tweets.columns
+    assert "_corrupt_record" not in TWEET.fieldNames()
