@@ -1,0 +1,59 @@
+"""Finding many watched words in texts in one pass per text.
+
+For a long watch list, comparing every text with every word costs
+(texts x words).  An Aho-Corasick automaton over a chunk of words finds all
+of them in one scan of each text instead.  Both sides are upper-cased in the
+JVM before they reach the automaton, so matches are the same as Spark's own
+case-insensitive ``contains``.  The automaton is built from one bounded
+chunk of the list and shipped with an Arrow-batched UDF.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def word_id_finder(words: list[tuple[int, str]]):
+    """A UDF from upper-cased texts to the ids of the (upper-cased) words
+    they contain.  An empty word is contained in every text."""
+    import ahocorasick
+
+    ids_by_word: dict[str, list[int]] = defaultdict(list)
+    for word_id, word in words:
+        ids_by_word[word].append(int(word_id))
+    always = sorted(ids_by_word.pop("", []))
+    automaton = ahocorasick.Automaton()
+    for word, ids in ids_by_word.items():
+        automaton.add_word(word, tuple(ids))
+    if ids_by_word:
+        automaton.make_automaton()
+
+    @F.pandas_udf("array<long>")
+    def find(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            if text is None:
+                out.append([])
+                continue
+            found = set(always)
+            if ids_by_word:
+                for _, ids in automaton.iter(text):
+                    found.update(ids)
+            out.append(sorted(found))
+        return pd.Series(out)
+
+    return find
+
+
+def find_word_ids(upper_text: Column, words: list[tuple[int, str]]) -> Column:
+    return word_id_finder(words)(upper_text)
