@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzscope.functions.text import (
     clean_text,
     client_name,
+    html_escape,
     tweet_url,
     utc_date,
     utc_day,
@@ -28,6 +29,7 @@ from buzzscope.functions.text import (
 )
 from buzzscope.operators.counts import count_values, daily_series, top_k
 from buzzscope.schemas import PROFILE_COLUMNS
+from buzzscope.session import work_dir
 
 RECORD_FIELDS = (
     "created_at",
@@ -187,8 +189,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue
     from the stored copy (lineage cut, so a lost executor does not force a
     recomputation from the raw tables)."""
-    from buzzscope.session import work_dir
-
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -284,8 +284,6 @@ def tweet_items(tweets: DataFrame) -> DataFrame:
 
 def tweet_digest(tweets: DataFrame) -> DataFrame:
     """One HTML link line per distinct (screen name, id, text)."""
-    from buzzscope.functions.text import html_escape
-
     triples = tweets.select(
         F.col("user.screenName").alias("sn"), F.col("id").alias("tweet_id"), "text"
     ).distinct()

@@ -15,7 +15,15 @@ from buzzscope.operators import tweets as ops
 from buzzscope.operators.counts import top_k
 from buzzscope.plans.sql import CLEAN, TWEET_RECORDS_CTE, UPPER, UTC_DAY, stat_items_cte, stats_select
 from buzzscope.sources import tables
-from buzzscope.sources.tweets import select_period
+from buzzscope.schemas import PROFILE_COLUMNS
+from buzzscope.sources.tweets import (
+    path_collection,
+    path_file_date,
+    scan_tweet_lines,
+    select_period,
+    select_period_lines,
+)
+from buzzscope.sources.tweets import tweet_json_rejects as line_rejects
 
 
 def top_hashtags(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -431,8 +439,6 @@ FROM stats
 
 def profiles_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The latest profiles as tab-separated users_details lines."""
-    from buzzscope.schemas import PROFILE_COLUMNS
-
     p = user_profiles(spark, root)
     return p.select("user_id", F.concat_ws("\t", *[tsv_value(c) for c in PROFILE_COLUMNS]).alias("line"))
 
@@ -454,17 +460,13 @@ def tweet_report_tables_top(spark: SparkSession, root: str, k: int) -> DataFrame
 
 def tweet_json_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Collected tweet lines that are not valid records under the fixed schema."""
-    from buzzscope.sources.tweets import tweet_json_rejects as rejects
-
-    return rejects(tables.tweet_json(spark, root))
+    return line_rejects(tables.tweet_json(spark, root))
 
 
 def raw_period_lines(spark: SparkSession, root: str, collection: str | None = None, period: str | None = None):
     """The collected tweet lines of one collection and one file day or month,
     selected by file path.  By default: the first listed collection and the
     newest file day found among its lines."""
-    from buzzscope.sources.tweets import path_collection, path_file_date, select_period_lines
-
     lines = tables.tweet_json(spark, root)
     c = default_collection(spark, root) if collection is None else collection
     if period is None:
@@ -492,6 +494,4 @@ def raw_tweet_stats(spark: SparkSession, root: str, min_occurs: int = 2) -> Data
     """The nine frequency tables computed straight from the raw collected
     JSON lines: valid lines are read with the fixed schema (malformed ones
     are left to the quarantine) and counted like the stored tweets."""
-    from buzzscope.sources.tweets import scan_tweet_lines
-
     return ops.tweet_stats(scan_tweet_lines(tables.tweet_json(spark, root)), min_occurs=min_occurs)
