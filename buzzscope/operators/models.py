@@ -74,7 +74,9 @@ def fit_predict(
 
 def _positions(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     parts = [
-        df.select(*keep, F.lit(name).alias("field"), F.posexplode(F.slice(words, 1, RULE_POSITIONS)).alias("pos", "token"))
+        df.select(
+            *keep, F.lit(name).alias("field"), F.posexplode(F.slice(words, 1, RULE_POSITIONS)).alias("pos", "token")
+        )
         for name, words in fields.items()
     ]
     out = parts[0]

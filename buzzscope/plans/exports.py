@@ -51,7 +51,8 @@ def export_tweet_stats(
     profiles = tweet_ops.latest_profiles(tweets)
     results.write_tsv(profiles, os.path.join(target, "users_details"), PROFILE_COLUMNS)
     if include_texts:
-        results.write_tsv(tweet_ops.tweet_texts(tweets), os.path.join(target, "tweets"), ["text", "screen_name", "tweet_id"])
+        texts = tweet_ops.tweet_texts(tweets)
+        results.write_tsv(texts, os.path.join(target, "tweets"), ["text", "screen_name", "tweet_id"])
 
 
 def export_feed_stats(lines: DataFrame, day: str, target: str, single_file: bool = True) -> None:

@@ -426,13 +426,15 @@ def counts_tsv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The frequency datasets as the tab-separated lines written to storage."""
     stats = tweet_stats(spark, root)
     return stats.select(
-        F.col("dimension").alias("dataset"), F.concat(F.col("n").cast("string"), F.lit("\t"), tsv_value("item")).alias("line")
+        F.col("dimension").alias("dataset"),
+        F.concat(F.col("n").cast("string"), F.lit("\t"), tsv_value("item")).alias("line"),
     )
 
 
 COUNTS_TSV_LINES_SQL = f"""
 WITH {TWEET_RECORDS_CTE}, {stat_items_cte()}, stats AS ({stats_select()})
-SELECT dimension AS dataset, CAST(n AS VARCHAR) || chr(9) || translate(item, chr(9) || chr(13) || chr(10), '   ') AS line
+SELECT dimension AS dataset,
+  CAST(n AS VARCHAR) || chr(9) || translate(item, chr(9) || chr(13) || chr(10), '   ') AS line
 FROM stats
 """
 
@@ -470,7 +472,8 @@ def raw_period_lines(spark: SparkSession, root: str, collection: str | None = No
     lines = tables.tweet_json(spark, root)
     c = default_collection(spark, root) if collection is None else collection
     if period is None:
-        row = lines.where(path_collection("file_path") == c).select(F.max(path_file_date("file_path")).alias("d")).first()
+        own = lines.where(path_collection("file_path") == c)
+        row = own.select(F.max(path_file_date("file_path")).alias("d")).first()
         if row is None or row["d"] is None:
             raise ValueError(f"collection {c!r} has no lines")
         period = str(row["d"])

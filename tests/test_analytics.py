@@ -202,7 +202,8 @@ def test_graphs_without_broadcast(spark, monkeypatch):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("x", "y")], "a string, b string")
     got = {r.node: r.component for r in graphs.connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
-    ranks = graphs.pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, w double"))
+    two = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, w double")
+    ranks = graphs.pagerank(two)
     assert {r.node: round(r.rank, 6) for r in ranks.collect()} == {"a": 0.5, "b": 0.5}
 
 

@@ -55,7 +55,9 @@ def test_repeated_rows_change_nothing(spark, sf001):
 
 def test_hashtag_case_never_matters(spark, sf001):
     tw = tables.tweets(spark, sf001)
-    upper = tw.withColumn("hashtagEntities", F.transform("hashtagEntities", lambda h: F.struct(F.upper(h.text).alias("text"))))
+    upper = tw.withColumn(
+        "hashtagEntities", F.transform("hashtagEntities", lambda h: F.struct(F.upper(h.text).alias("text")))
+    )
     assert normalize(ops.top_hashtags(upper).collect()) == normalize(ops.top_hashtags(tw).collect())
 
 
