@@ -77,6 +77,17 @@ def feed_day_path(root: str, day: str) -> str:
     return os.path.join(root, y, m, f"{d}.gz")
 
 
+def read_feed_day(spark: SparkSession, root: str, day: str | None = None, today=None) -> DataFrame:
+    """Scan the raw feed file of one day, 'yyyy-MM-dd' (default: the day
+    before ``today``, itself defaulting to the current date)."""
+    import datetime as dt
+
+    if day is None:
+        base = dt.date.today() if today is None else dt.date.fromisoformat(str(today))
+        day = str(base - dt.timedelta(days=1))
+    return read_feed_files(spark, feed_day_path(root, day))
+
+
 def parse_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds the struct column ``item`` (valid flag and raw fields) to lines."""
     return lines.withColumn("item", parse_feed_line(F.col(line_col)))

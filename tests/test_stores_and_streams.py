@@ -156,3 +156,43 @@ def test_exports_round_trip(spark, sf001, tmp_path):
     items = search.keyword_items(tw, fl, "Tramline")
     assert loaded(os.path.join(target, "Tramline"), KEYWORD_DIMENSIONS) == spaced(search.keyword_stats(items))
     assert spark.read.text(os.path.join(target, "Tramline", "news")).count() == items.count()
+
+
+def test_report_runs_replace_only_their_period(spark, sf001, tmp_path):
+    store = str(tmp_path / "tweet-reports")
+    collection = tweet_jobs.default_collection(spark, sf001)
+    month = tweet_jobs.latest_month(spark, sf001, collection)
+    first_day = (
+        tables.tweets(spark, sf001)
+        .where((F.col("collection") == collection) & (F.date_format("file_date", "yyyy-MM") == month))
+        .agg(F.min("file_date"))
+        .first()[0]
+    )
+    day_report = rows(store_jobs.tweet_report_run(spark, sf001, collection, str(first_day), store=store))
+    month_report = rows(store_jobs.tweet_report_run(spark, sf001, collection, month, store=store))
+    again = rows(store_jobs.tweet_report_run(spark, sf001, collection, month, store=store))
+    assert again == month_report
+    day_folder = results.period_folder(os.path.join(store, "stats"), period=str(first_day), collection=collection)
+    kept = ops.report_tables(spark.read.schema(store_jobs.STATS_SCHEMA).parquet(day_folder))
+    assert rows(kept) == day_report
+
+    feeds = str(tmp_path / "feed-reports")
+    day = feed_jobs.resolve_day(spark, sf001)
+    once = rows(store_jobs.feed_report_run(spark, sf001, day=day, store=feeds))
+    assert rows(store_jobs.feed_report_run(spark, sf001, day=day, store=feeds)) == once
+    empty = rows(store_jobs.feed_report_run(spark, sf001, day="1999-01-01", store=feeds))
+    assert empty == []
+    assert rows(store_jobs.feed_report_run(spark, sf001, day=day, store=feeds)) == once
+
+
+def test_read_feed_day(spark, tmp_path):
+    import gzip
+
+    from buzzscope.sources.feeds import read_feed_day
+
+    folder = tmp_path / "2026" / "03"
+    folder.mkdir(parents=True)
+    with gzip.open(folder / "04.gz", "wt", encoding="utf-8") as out:
+        out.write("<item><title>x</title></item>\n<item>\n")
+    got = read_feed_day(spark, str(tmp_path), today="2026-03-05").collect()
+    assert [(str(r.file_date), r.line) for r in got] == [("2026-03-04", "<item><title>x</title></item>"), ("2026-03-04", "<item>")]
