@@ -132,3 +132,52 @@ def test_raw_tweet_stats_equal_stats_of_python_parsed_lines(spark, scale):
         )
     parsed = spark.createDataFrame(records, TWEET)
     assert normalize(tweet_jobs.raw_tweet_stats(spark, root).collect()) == normalize(ops.tweet_stats(parsed).collect())
+
+
+def _random_value(rng):
+    kind = rng.randrange(9)
+    return [
+        lambda: rng.randrange(-(2**40), 2**40),
+        lambda: 2**63 + rng.randrange(100),
+        lambda: rng.choice([1.5, -0.25, 1e3, 2.0]),
+        lambda: rng.choice(["x", "", "é\\n", "2026-03-01", "12"]),
+        lambda: rng.choice([True, False]),
+        lambda: None,
+        lambda: [rng.randrange(5)],
+        lambda: {"k": 1},
+        lambda: [{"text": "a"}, None],
+    ][kind]()
+
+
+def test_generated_lines_match_strict_json(spark):
+    import random
+
+    rng = random.Random(7)
+    fields = sorted(INTEGER_FIELDS | STRING_FIELDS) + ["user", *ENTITIES]
+    lines = []
+    for _ in range(400):
+        obj = {f: _random_value(rng) for f in fields if rng.random() < 0.5}
+        if rng.random() < 0.3:
+            obj["user"] = {f: _random_value(rng) for f in sorted(USER_INTEGERS | USER_STRINGS) if rng.random() < 0.4}
+        for name, field in ENTITIES.items():
+            if rng.random() < 0.2:
+                obj[name] = [None if rng.random() < 0.2 else {field: _random_value(rng)} for _ in range(rng.randrange(3))]
+        text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+        mutation = rng.randrange(8)
+        if mutation == 0:
+            text = text[: max(1, len(text) // 2)]
+        elif mutation == 1:
+            text = text + " trailing"
+        elif mutation == 2:
+            text = text.replace('"', "'")
+        elif mutation == 3:
+            text = text + text
+        elif mutation == 4:
+            text = "  " + text + "\r"
+        lines.append(text)
+    # The lines above are made up for the test.
+    df = spark.createDataFrame([("searches/x/2026/03/01.gz", t) for t in lines], "file_path string, line string")
+    rejected = {r.line for r in tweet_json_rejects(df).collect()}
+    for text in lines:
+        want = blank(text) or valid_record(text)
+        assert (text not in rejected) == want, text
