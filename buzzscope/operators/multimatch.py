@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF, so executors need not have the
 # package installed.
@@ -38,7 +39,7 @@ def word_id_finder(words: list[tuple[int, str]]):
     if ids_by_word:
         automaton.make_automaton()
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf(T.ArrayType(T.LongType()))
     def find(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:

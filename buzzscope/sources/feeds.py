@@ -12,8 +12,10 @@ expressions, and lines are deduplicated before they are parsed.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import xml.etree.ElementTree as ElementTree
+from xml.parsers.expat import errors as expat_errors
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +30,8 @@ PARSED_ITEM = T.StructType(
 )
 
 _XML_SPACE = " \t\r\n"
+# An opening tag of an element, as opposed to a declaration or a comment.
+_STARTED_ELEMENT = re.compile(r"<[A-Za-z_]")
 
 # Ship this module's code with the UDF, so executors need not have the
 # package installed.
@@ -59,6 +63,29 @@ def parse_feed_line(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["valid", *FEED_FIELDS])
 
 
+def reject_reason(line: str | None) -> str | None:
+    """Why a raw line is not one well-formed XML element, in the parser's
+    words ('junk after document element', 'undefined entity', ...); 'blank'
+    for an empty line, 'truncated element' for a started element that never
+    ends; None for a valid line."""
+    if line is None or line.strip(_XML_SPACE) == "":
+        return "blank"
+    try:
+        ElementTree.fromstring(line.strip(_XML_SPACE))
+    except ElementTree.ParseError as err:
+        message = expat_errors.messages.get(err.code, "not well-formed")
+        if message == "no element found" and _STARTED_ELEMENT.search(line):
+            return "truncated element"
+        return message
+    return None
+
+
+@F.pandas_udf(T.StringType())
+def feed_line_problem(lines: pd.Series) -> pd.Series:
+    """Vectorized wrapper of ``reject_reason`` over an Arrow batch of lines."""
+    return pd.Series([reject_reason(v) for v in lines])
+
+
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scan daily feed files (text, gzip included) as (file_date, line); the
     file day comes from the path 'YYYY/MM/DD.gz'."""

@@ -173,3 +173,26 @@ def test_automaton_matching_equals_join(spark, feed_case, monkeypatch):
     monkeypatch.setattr(search, "AUTOMATON_MIN_WORDS", 0)
     scanned = normalize(search.match_words(lines, F.col("line"), listed).collect())
     assert scanned == joined
+
+
+def test_rejects_by_reason(spark, feed_case):
+    root, rows, parsed = feed_case
+    from buzzscope.sources.feeds import reject_reason
+
+    counts = collections.Counter((d, reject_reason(line)) for d, line in rows if parsed[line] is None)
+    want = [(d, reason, n) for (d, reason), n in counts.items()]
+    assert normalize(feed_jobs.feed_rejects_by_reason(spark, root).collect()) == normalize(want)
+    assert all(reason is not None for _, reason in counts)
+
+
+def test_reject_reasons_of_made_up_lines():
+    from buzzscope.sources.feeds import reject_reason
+
+    # Made-up malformed lines for the test.
+    assert reject_reason("") == "blank"
+    assert reject_reason("<item><title>a</title>") == "truncated element"
+    assert reject_reason('<?xml version="1.0"?>') == "no element found"
+    assert reject_reason("<item>a & b</item>") == "not well-formed (invalid token)"
+    assert reject_reason("<item>&nbsp;</item>") == "undefined entity"
+    assert reject_reason("<item/> tail") == "junk after document element"
+    assert reject_reason("<item><title>ok</title></item>") is None
