@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzscope.functions.text import (
@@ -379,6 +379,51 @@ def user_profile_history(tweets: DataFrame) -> DataFrame:
     )
 
 
+PROFILE_FIELDS = ("name", "screen_name", "location", "description", "lang", "image_url")
+
+
+def profile_changes_by_day(tweets: DataFrame) -> DataFrame:
+    """Per file day and profile field, the number of authors whose profile
+    changed that field: each profile version (see ``user_profile_history``)
+    is compared with the user's previous version, ordered by the tweet that
+    first carried it, and the change is dated by that tweet's file day.
+    Returns (file_date, field, users)."""
+    rows = tweets.where(F.col("user.id").isNotNull()).select(
+        F.col("user.id").alias("user_id"),
+        F.col("id").alias("tweet_id"),
+        "file_date",
+        *[F.col(f"user.{src}").alias(dst) for src, dst in _PROFILE_SOURCES],
+    )
+    versions = rows.groupBy("user_id", *PROFILE_FIELDS).agg(
+        F.min(F.struct("tweet_id", "file_date")).alias("first")
+    )
+    order = Window.partitionBy("user_id").orderBy(F.col("first"))
+    changed = versions.select(
+        "user_id",
+        F.col("first.file_date").alias("file_date"),
+        F.array(
+            *[
+                F.when(~F.col(f).eqNullSafe(F.lag(f).over(order)) & F.lag("first").over(order).isNotNull(), F.lit(f))
+                for f in PROFILE_FIELDS
+            ]
+        ).alias("fields"),
+    )
+    per_field = changed.select("user_id", "file_date", F.explode("fields").alias("field")).where(
+        F.col("field").isNotNull()
+    )
+    return per_field.groupBy("file_date", "field").agg(F.count_distinct("user_id").alias("users"))
+
+
+_PROFILE_SOURCES = (
+    ("name", "name"),
+    ("screenName", "screen_name"),
+    ("location", "location"),
+    ("description", "description"),
+    ("lang", "lang"),
+    ("biggerProfileImageURLHttps", "image_url"),
+)
+
+
 def screen_name_changes(tweets: DataFrame) -> DataFrame:
     """Users seen under two or more screen names, names in order of first use.
     Names are reduced to (user, name, first id, last id) before grouping, so a

@@ -261,6 +261,11 @@ FROM ({_PROFILE_ROWS}) GROUP BY user_id, name, screen_name, location, descriptio
 """
 
 
+def profile_changes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Authors changing a profile field, per file day and field."""
+    return ops.profile_changes_by_day(tables.tweets(spark, root))
+
+
 def screen_name_changes(spark: SparkSession, root: str) -> DataFrame:
     """Users seen under more than one screen name."""
     return ops.screen_name_changes(tables.tweets(spark, root))

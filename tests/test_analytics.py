@@ -15,6 +15,7 @@ from buzzscope.functions.text import word_tokens
 from buzzscope.operators import graphs
 from buzzscope.operators import tweets as ops
 from buzzscope.plans import analytics_jobs as jobs
+from buzzscope.plans import tweet_jobs
 from buzzscope.sources import tables
 from tests import plain_rules as ref
 from tests.conftest import data_root, normalize
@@ -218,3 +219,30 @@ def test_watch_list_chunks_are_bounded(spark, monkeypatch):
     texts = spark.createDataFrame([("w1 w22 w99",)], "t string")
     hits = {r.word_id for r in search.match_words(texts, F.col("t"), words).collect()}
     assert hits == {1, 2, 9, 22, 99}
+
+
+def test_profile_changes_by_day_against_plain_python(spark, sf001):
+    got = normalize(tweet_jobs.profile_changes_by_day(spark, sf001).collect())
+    rows = duckdb.sql(
+        f"""SELECT "user".id, id, file_date, "user".name, "user".screenName, "user".location,
+               "user".description, "user".lang, "user".biggerProfileImageURLHttps
+            FROM '{os.path.join(sf001, 'tweets.parquet')}' WHERE "user".id IS NOT NULL"""
+    ).fetchall()
+    first = {}
+    for user_id, tweet_id, file_date, *fields in rows:
+        key = (user_id, tuple(fields))
+        if key not in first or (tweet_id, file_date) < first[key]:
+            first[key] = (tweet_id, file_date)
+    by_user = collections.defaultdict(list)
+    for (user_id, fields), (tweet_id, file_date) in first.items():
+        by_user[user_id].append(((tweet_id, file_date), fields))
+    names = ("name", "screen_name", "location", "description", "lang", "image_url")
+    changes = collections.defaultdict(set)
+    for user_id, versions in by_user.items():
+        versions.sort(key=lambda v: v[0])
+        for (_, prev), ((_, day), cur) in zip(versions, versions[1:]):
+            for name, a, b in zip(names, prev, cur):
+                if a != b:
+                    changes[(day, name)].add(user_id)
+    want = normalize([(day, name, len(users)) for (day, name), users in changes.items()])
+    assert got == want
