@@ -266,6 +266,37 @@ def profile_changes_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.profile_changes_by_day(tables.tweets(spark, root))
 
 
+PROFILE_CHANGES_BY_DAY_SQL = """
+WITH r AS (
+  SELECT "user".id AS user_id, id AS tweet_id, file_date, "user".name AS name, "user".screenName AS screen_name,
+    "user".location AS location, "user".description AS description, "user".lang AS lang,
+    "user".biggerProfileImageURLHttps AS image_url
+  FROM tweets WHERE "user".id IS NOT NULL),
+v AS (
+  SELECT user_id, name, screen_name, location, description, lang, image_url,
+    min(struct_pack(t := tweet_id, d := file_date)) AS first
+  FROM r GROUP BY ALL),
+w AS (
+  SELECT user_id, first.d AS file_date,
+    lag(first) OVER u IS NOT NULL AS has_previous,
+    name IS DISTINCT FROM lag(name) OVER u AS c_name,
+    screen_name IS DISTINCT FROM lag(screen_name) OVER u AS c_screen_name,
+    location IS DISTINCT FROM lag(location) OVER u AS c_location,
+    description IS DISTINCT FROM lag(description) OVER u AS c_description,
+    lang IS DISTINCT FROM lag(lang) OVER u AS c_lang,
+    image_url IS DISTINCT FROM lag(image_url) OVER u AS c_image_url
+  FROM v WINDOW u AS (PARTITION BY user_id ORDER BY first)),
+f AS (
+  SELECT user_id, file_date, 'name' AS field FROM w WHERE has_previous AND c_name
+  UNION ALL SELECT user_id, file_date, 'screen_name' FROM w WHERE has_previous AND c_screen_name
+  UNION ALL SELECT user_id, file_date, 'location' FROM w WHERE has_previous AND c_location
+  UNION ALL SELECT user_id, file_date, 'description' FROM w WHERE has_previous AND c_description
+  UNION ALL SELECT user_id, file_date, 'lang' FROM w WHERE has_previous AND c_lang
+  UNION ALL SELECT user_id, file_date, 'image_url' FROM w WHERE has_previous AND c_image_url)
+SELECT file_date, field, count(DISTINCT user_id) AS users FROM f GROUP BY ALL
+"""
+
+
 def screen_name_changes(spark: SparkSession, root: str) -> DataFrame:
     """Users seen under more than one screen name."""
     return ops.screen_name_changes(tables.tweets(spark, root))
