@@ -73,7 +73,8 @@ STATS_BY_COLLECTION_SQL = (
 )
 
 
-def _report_sql(by: str = "") -> str:
+def report_sql(by: str = "") -> str:
+    """SQL ranking the statistics view ``stats`` as the report tables do."""
     b = f"{by}, " if by else ""
     part = f"PARTITION BY {b}dimension"
     return f"""
@@ -97,7 +98,7 @@ def tweet_report_tables(spark: SparkSession, root: str, top: int = 20) -> DataFr
     return ops.report_tables(tweet_stats(spark, root), top=top)
 
 
-TWEET_REPORT_TABLES_SQL = f"WITH {TWEET_RECORDS_CTE}, {stat_items_cte()}, stats AS ({stats_select()}) {_report_sql()}"
+TWEET_REPORT_TABLES_SQL = f"WITH {TWEET_RECORDS_CTE}, {stat_items_cte()}, stats AS ({stats_select()}) {report_sql()}"
 
 
 def collection_report_tables(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
@@ -120,7 +121,7 @@ COLLECTION_REPORT_TABLES_SQL = (
     + ", stats AS ("
     + stats_select(by="collection")
     + ")"
-    + _report_sql(by="collection")
+    + report_sql(by="collection")
 )
 
 
