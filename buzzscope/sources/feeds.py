@@ -115,9 +115,16 @@ def read_feed_day(spark: SparkSession, root: str, day: str | None = None, today=
     return read_feed_files(spark, feed_day_path(root, day))
 
 
+# The parse is deterministic, but declaring it otherwise keeps Catalyst from
+# copying it into filters pushed below the line distinct, which would parse
+# every raw line and then every distinct line again.
+_parse_once = parse_feed_line.asNondeterministic()
+
+
 def parse_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the struct column ``item`` (valid flag and raw fields) to lines."""
-    return lines.withColumn("item", parse_feed_line(F.col(line_col)))
+    """Adds the struct column ``item`` (valid flag and raw fields) to lines;
+    each row is parsed exactly once."""
+    return lines.withColumn("item", _parse_once(F.col(line_col)))
 
 
 def valid(item: Column | str = "item") -> Column:

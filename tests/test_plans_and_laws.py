@@ -95,3 +95,9 @@ def test_stats_by_collection_equals_per_collection_runs(spark, sf001):
 def test_default_day_is_injectable(spark, sf001):
     assert feed_jobs.resolve_day(spark, sf001, today="2026-03-10") == "2026-03-09"
     assert feed_jobs.resolve_day(spark, sf001, day="2026-03-02") == "2026-03-02"
+
+
+def test_feed_lines_are_parsed_once_after_the_distinct(spark, sf001):
+    plan = plan_text(feed_jobs.feed_stats(spark, sf001, day="2026-04-01"))
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange hashpartitioning(line")
