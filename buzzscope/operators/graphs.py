@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzscope.operators.joins import BROADCAST_ROWS, SALTS
-from buzzscope.session import work_dir
+from buzzscope.session import saved, work_dir
 
 CHECKPOINT_EVERY = 10
 
@@ -94,34 +94,65 @@ def pagerank(
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (a, b) pairs.
 
-    Every node takes the least node name of its component as its label, by
-    repeated minimum-label exchange along edges until no label changes.
-    Returns (node, component, size)."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    n = labels.count()
-    for _ in range(max_iter):
-        offers = (
-            _with_node_values(und, labels.select(F.col("node").alias("a"), "label"), "a", n)
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = labels.join(offers, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        new = new.checkpoint()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
+    Returns (node, component, size); a component is named by its least node.
+    Every node of an edge is returned, also one linked only with itself;
+    pairs with a null end are left out.
+
+    Two steps alternate until the edges form stars around the least nodes:
+    first every node hands its larger neighbours to its least neighbour, then
+    its smaller ones.  The number of steps grows with the logarithm of the
+    longest chain.  Each step is an aggregation with map-side combine and a
+    join with one row per node on one side, so a node with very many edges is
+    split by adaptive execution instead of being gathered in one task."""
+    pairs = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    links = saved(pairs.where(F.col("a") != F.col("b")).select(high, low).distinct(), "components")
+    state = _fingerprint(links)
+    while True:
+        links = saved(_hand_down_smaller(_hand_down_larger(links)), "components")
+        before, state = state, _fingerprint(links)
+        if before == state:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    labels = nodes.join(links.select(F.col("high").alias("node"), "low"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def _hand_down_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to its least neighbour (or to
+    the node itself where it is the least)."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return (
+        links.select(F.col("low").alias("node"), "high")
+        .join(least, "node")
+        .select("high", F.least("node", "least").alias("low"))
+        .distinct()
+    )
+
+
+def _hand_down_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") != F.col("least"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
+        .union(least.select("high", F.col("least").alias("low")))
+        .distinct()
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and content sum of the edges; equal sums mean equal edges."""
+    row = links.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("low", "high"))
+    ).first()
+    return tuple(row)

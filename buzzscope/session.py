@@ -1,18 +1,16 @@
 """Spark session settings and the shared working folder of the jobs.
 
 Jobs that store results or cut lineage need a folder every executor can
-reach.  It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode
-session without that setting (a developer machine or a test) gets a fresh
-scratch folder of its own.
+reach.  It is the cluster's ``spark.checkpoint.dir``, set when the session is
+built.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -22,11 +20,14 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     driver_memory: str | None = None,
-):
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the settings the jobs are written for: adaptive
     execution (partition coalescing and skew-join splitting) and UTC as the
     session zone.  The jobs never depend on the session zone for their
-    results; the setting only fixes how timestamps print."""
+    results; the setting only fixes how timestamps print.  ``checkpoint_dir``
+    is the shared folder of the jobs that store results or iterate; leave it
+    out where the cluster's configuration already names one."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -42,43 +43,37 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR, checkpoint_dir)
     return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored results.
-
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  When unset on a local-mode session, a new scratch
-    folder is made and registered; on a cluster the setting is required."""
+    """The shared folder for checkpoints and stored results: the session's
+    ``spark.checkpoint.dir``.  Every executor and the Spark driver must reach
+    it, so the library never makes up one of its own; a session without the
+    setting is refused."""
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or sc.getConf().get(CHECKPOINT_DIR, None)
-    current = sc.getCheckpointDir()
-    if configured:
-        if not current:
-            sc.setCheckpointDir(configured)
-        return configured
-    if current:
-        return os.path.dirname(current.rstrip("/")) if _is_context_subdir(current) else current
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder shared by all executors")
-    scratch = tempfile.mkdtemp(prefix="buzzscope-")
-    spark.conf.set(CHECKPOINT_DIR, scratch)
-    sc.setCheckpointDir(scratch)
-    return scratch
-
-
-def _is_context_subdir(path: str) -> bool:
-    """SparkContext.setCheckpointDir adds a random sub-folder to the folder it
-    is given; work folders are placed beside it, in the given folder."""
-    name = os.path.basename(path.rstrip("/"))
-    try:
-        uuid.UUID(name)
-        return True
-    except ValueError:
-        return False
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or sc.getConf().get(CHECKPOINT_DIR, None)
+    if not folder:
+        raise RuntimeError(
+            f"set {CHECKPOINT_DIR} to a folder that all executors share when the session is built, "
+            "for example with build_session(checkpoint_dir=...)"
+        )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to a fresh shared folder and read back.  Later
+    steps start from the stored rows: they neither repeat the work behind
+    them nor lose it with an executor."""
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

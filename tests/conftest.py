@@ -24,12 +24,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("buzzscope-tests", master="local[8]", shuffle_partitions=8, driver_memory="8g")
+    session = build_session(
+        "buzzscope-tests",
+        master="local[8]",
+        shuffle_partitions=8,
+        driver_memory="8g",
+        checkpoint_dir=tempfile.mkdtemp(prefix="buzzscope-tests-"),
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="buzzscope-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
