@@ -14,10 +14,11 @@ Three things keep the join small:
 * Prefix: a pair with t of K agreements shares one of the K - t + 1 rarest
   postings of either side, so only those are joined.  A document with fewer
   than t postings that anybody else has is left out at once.
-* Skip: every document is first compared with the least document of each
-  posting.  What that links is one component, and members of one component
-  are never paired again: only documents outside a posting's largest
-  component are compared with its others.
+* Skip: a few rounds compare every document only with one document drawn from
+  each of its postings.  In a large group of near copies that already links
+  nearly all of them into one component, and members of one component are
+  never paired again.  The last round pairs the documents outside a posting's
+  largest component with all others of the posting, so no link is lost.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -39,7 +40,8 @@ from buzzscope.llm.words import SOLID, distinct, shingle_sets, slices, windows,
 from buzzscope.operators.graphs import connected_components
 from buzzscope.session import saved
 
-COORDINATES = 32
+COORDINATES = 64
+DRAWS = 2
 MISS_RATE = 1e-6
 
 
@@ -88,17 +90,22 @@ def near_duplicates(
     least = match_threshold(percent / 100, coordinates)
     named = classes.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "signature")
     posts = saved(_prefix_posts(named, least, coordinates), "posts")
+    # The hint keeps one plan at every size: ids that fit in memory today may not tomorrow.
+    wanted = posts.select("doc_id").distinct().hint("merge")
+    texts = saved(source.where("text is not null").join(wanted, "doc_id", "left_semi"), "texts")
 
-    heads = posts.groupBy("post").agg(F.min("doc_id").alias("head"))
-    first = posts.join(heads, "post").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    first = saved(_agreeing(first.where("a <> b").distinct(), named, least, percent), "pairs")
-    links = saved(_confirmed(first, source, shingle_words, percent, kept_bytes), "links")
-    grouped = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-
-    rest = _across_components(posts, grouped).join(first, ["a", "b"], "left_anti")
-    rest = saved(_agreeing(rest, named, least, percent), "pairs")
-    more = saved(_confirmed(rest, source, shingle_words, percent, kept_bytes), "links")
-    joined = connected_components(links.union(more)).select(F.col("node").alias("doc_id"), "component")
+    links = None
+    for draw in range(DRAWS + 1):
+        placed = posts.withColumn("home", F.col("doc_id"))
+        if links is not None:
+            components = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+            placed = posts.join(components, "doc_id", "left")
+            placed = placed.select(*posts.columns, F.coalesce("component", "doc_id").alias("home"))
+        pairs = _drawn_pairs(placed, draw, percent) if draw < DRAWS else _remaining_pairs(placed, percent)
+        found = _confirmed(_agreeing(pairs, named, least), texts, shingle_words, percent, kept_bytes)
+        found = saved(found, "links")
+        links = found if links is None else links.union(found)
+    joined = connected_components(links).select(F.col("node").alias("doc_id"), "component")
 
     homes = classes.join(joined, "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
@@ -145,55 +152,60 @@ def _signatures(source: DataFrame, size: int, kept: np.ndarray, coordinates: int
 
 
 def _prefix_posts(named: DataFrame, least: int, coordinates: int) -> DataFrame:
-    """(doc_id, post): the postings under which a document can meet another
-    that agrees in at least ``least`` coordinates."""
+    """(doc_id, n_shingles, post): the postings under which a document can
+    meet another that agrees in at least ``least`` coordinates."""
     place = F.shiftleft(F.col("pos").cast("bigint"), 32)
-    all_posts = named.select("doc_id", F.posexplode("signature").alias("pos", "value")).select(
-        "doc_id", (place + F.col("value")).alias("post")
+    all_posts = named.select("doc_id", "n_shingles", F.posexplode("signature").alias("pos", "value")).select(
+        "doc_id", "n_shingles", (place + F.col("value")).alias("post")
     )
     common = all_posts.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = all_posts.join(common, "post")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "post"))
     n_shared = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
-    ranked = shared.select("doc_id", "post", rank.alias("rank"), n_shared.alias("n_shared"))
-    return ranked.where(F.col("rank") <= F.col("n_shared") - F.lit(least - 1)).select("doc_id", "post")
-
-
-def _across_components(posts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Pairs (a < b) that share a posting but no component.  Each has a
-    document outside the posting's largest component."""
-    homes = posts.join(grouped, "doc_id", "left").select(
-        "post", "doc_id", F.coalesce("component", "doc_id").alias("home")
-    )
-    counts = homes.groupBy("post", "home").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
-        counts.groupBy("post")
-        .agg(F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("homes"))
-        .where("homes > 1")
-        .select("post", "largest")
+    ranked = shared.select("doc_id", "n_shingles", "post", rank.alias("rank"), n_shared.alias("n_shared"))
+    return ranked.where(F.col("rank") <= F.col("n_shared") - F.lit(least - 1)).select("doc_id", "n_shingles", "post")
+
+
+def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of documents that share a posting but no component and
+    whose set sizes allow the similarity."""
+    left = left.select("post", *[F.col(c).alias(f"left_{c}") for c in ("doc_id", "n_shingles", "home")])
+    sizes = F.least("left_n_shingles", "n_shingles") * 100 >= F.greatest("left_n_shingles", "n_shingles") * percent
+    apart = F.col("left_home") != F.col("home")
+    met = left.join(right, (left["post"] == right["post"]) & apart & sizes)
+    return met.select(
+        F.least("left_doc_id", "doc_id").alias("a"), F.greatest("left_doc_id", "doc_id").alias("b")
+    ).distinct()
+
+
+def _drawn_pairs(placed: DataFrame, draw: int, percent: int) -> DataFrame:
+    """Every document with one drawn from each of its postings.  The draw
+    depends on ids alone, so a task that is run again draws the same."""
+    order = F.xxhash64("doc_id", "post", F.lit(draw))
+    drawn = placed.groupBy("post").agg(F.min_by(F.struct("doc_id", "n_shingles", "home"), order).alias("one"))
+    return _pairs(drawn.select("post", "one.*"), placed, percent)
+
+
+def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Every document outside its posting's largest component with all
+    documents of the posting that are in other components."""
+    counts = placed.groupBy("post", "home").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("post").agg(
+        F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("homes")
     )
-    outside = homes.join(mixed, "post").where("home <> largest")
-    outside = outside.select("post", F.col("doc_id").alias("x"), F.col("home").alias("x_home"))
-    met = outside.join(homes, "post").where("x_home <> home")
-    return met.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    outside = placed.join(mixed.where("homes > 1"), "post").where("home <> largest")
+    return _pairs(outside, placed, percent)
 
 
-def _agreeing(pairs: DataFrame, named: DataFrame, least: int, percent: int) -> DataFrame:
-    """The pairs whose set sizes allow the similarity and whose signatures
-    agree in at least ``least`` coordinates."""
+def _agreeing(pairs: DataFrame, named: DataFrame, least: int) -> DataFrame:
+    """The pairs whose signatures agree in at least ``least`` coordinates."""
     for side in ("a", "b"):
-        pairs = pairs.join(
-            named.select(
-                F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"s_{side}")
-            ),
-            side,
-        )
-    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+        pairs = pairs.join(named.select(F.col("doc_id").alias(side), F.col("signature").alias(f"s_{side}")), side)
     agreements = F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same))
-    return pairs.where(sizes & (agreements >= least)).select("a", "b").distinct()
+    return pairs.where(agreements >= least).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, source: DataFrame, size: int, percent: int, kept: np.ndarray) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, kept: np.ndarray) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,14 +222,24 @@ def _confirmed(pairs: DataFrame, source: DataFrame, size: int, percent: int, kep
                 linked.append(100 * (len(x) + len(y) - union) >= percent * union)
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(source.where("text is not null").join(wanted, "doc_id", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` that are not near duplicates of a document
+    with a lower doc_id: one of each component stays, unchanged.
+
+    Rows that share a doc_id are one document, of which one row stays.  Rows
+    without doc_id all stay."""
+    found = near_duplicates(documents, shingle_words, percent)
+    kept = found.where("kept and doc_id is not null").select("doc_id").distinct().hint("merge")
+    rows = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.select(*documents.columns).union(documents.where("doc_id is null"))
+
+
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate components of all documents: three-word shingles of
     lower-cased words, similarity 0.85."""
