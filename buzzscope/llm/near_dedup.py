@@ -7,13 +7,16 @@ pair, and a pair of documents is a candidate when it agrees in at least a
 threshold number of coordinates.  The threshold is set so low that a pair at
 the wanted similarity misses it once in a million.
 
-Three things keep the join small:
+Four things keep the join small:
 
 * Documents with equal shingle sets form one class with one representative,
   so a text copied a million times is posted once.
 * Prefix: a pair with t of K agreements shares one of the K - t + 1 rarest
   postings of either side, so only those are joined.  A document with fewer
   than t postings that anybody else has is left out at once.
+* Support: a document can only reach the similarity if as large a part of its
+  shingles is shared with anybody at all.  This removes documents that merely
+  quote common passages, and copies with too many changes of their own.
 * Skip: a few rounds compare every document only with one document drawn from
   each of its postings.  In a large group of near copies that already links
   nearly all of them into one component, and members of one component are
@@ -93,6 +96,9 @@ def near_duplicates(
     # The hint keeps one plan at every size: ids that fit in memory today may not tomorrow.
     wanted = posts.select("doc_id").distinct().hint("merge")
     texts = saved(source.where("text is not null").join(wanted, "doc_id", "left_semi"), "texts")
+    shared = _shared_shingles(texts, shingle_words, kept_bytes)
+    posts = posts.join(shared, "doc_id").where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
+    posts = saved(posts.drop("n_shared"), "posts")
 
     links = None
     for draw in range(DRAWS + 1):
@@ -166,6 +172,22 @@ def _prefix_posts(named: DataFrame, least: int, coordinates: int) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("n_shared") - F.lit(least - 1)).select("doc_id", "n_shingles", "post")
 
 
+def _shared_shingles(texts: DataFrame, size: int, kept: np.ndarray) -> DataFrame:
+    """(doc_id, n_shared): how many of a text's shingles other texts have too."""
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text"), size, kept)
+                ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in sets])
+                hashes = np.concatenate(sets).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], names=["doc_id", "shingle"])
+
+    shingles = texts.mapInArrow(unfold, "doc_id bigint, shingle bigint")
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    return shingles.join(common, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_shared"))
+
+
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Pairs (a < b) of documents that share a posting but no component and
     whose set sizes allow the similarity."""
