@@ -119,7 +119,8 @@ def _scan(shared, drop_text: bool):
                 rows = part.column("row")
                 text = pc.struct_field(rows, "text")
                 found = words(text, ALNUM)
-                spans, items = part.column("spans").to_pylist(), part.column("item_ids").to_pylist()
+                spans = [[tuple(span.values()) for span in row] for row in part.column("spans").to_pylist()]
+                items = part.column("item_ids").to_pylist()
                 _, origins = text_bytes(text)
                 changed = set()
                 for length in passages.lengths:
@@ -127,14 +128,14 @@ def _scan(shared, drop_text: bool):
                         d = int(np.searchsorted(found.first, begin, side="right")) - 1
                         base = int(found.first[d])
                         if begin + length <= found.first[d + 1]:
-                            spans[d].append({"first": begin - base, "stop": begin - base + length})
+                            spans[d].append((begin - base, begin - base + length))
                             items[d].extend(owners)
                             changed.add(d)
                 for d in changed:
                     base, origin = int(found.first[d]), int(origins[d])
                     spans[d] = [
                         (a, b, int(found.start[base + a]) - origin, int(found.end[base + b - 1]) - origin)
-                        for a, b in _merged((s["first"], s["stop"]) for s in spans[d])
+                        for a, b in _merged(span[:2] for span in spans[d])
                     ]
                     items[d] = sorted(set(items[d]))
                 if drop_text:
