@@ -1,39 +1 @@
 """Column-level functions: text cleaning, dates, links and HTML escaping."""
-
-from buzzscope.functions.text import (
-    client_name,
-    clean_feed_text,
-    clean_text,
-    feed_date,
-    html_escape,
-    normalize_words,
-    strip_tags,
-    tokenize,
-    tsv_value,
-    tweet_url,
-    upper_contains,
-    utc_date,
-    utc_day,
-    utc_wall_clock,
-    word_tokens,
-    zoned_day,
-)
-
-__all__ = [
-    "client_name",
-    "clean_feed_text",
-    "clean_text",
-    "feed_date",
-    "html_escape",
-    "normalize_words",
-    "strip_tags",
-    "tokenize",
-    "tsv_value",
-    "tweet_url",
-    "upper_contains",
-    "utc_date",
-    "utc_day",
-    "utc_wall_clock",
-    "word_tokens",
-    "zoned_day",
-]

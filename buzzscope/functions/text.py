@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A link to delete before counting words: 'http://' (or 'htt://') up to the
 # end of its line.  'https://' is not matched, so secure links survive as words.
-LINK_LINE = r"htt(?:p)?://[^\n]*"
+LINK_LINE = r"http?://[^\n]*"
 # A link as one token: 'http://' or 'https://' up to the next white space.
 LINK_TOKEN = r"https?://[^\t-\r\x1c-\x20\x85\p{Z}]+"
 # Punctuation that becomes a space before words are split: ! " # ' ( ) , . / : ? @ \ - and the digits.

@@ -5,42 +5,28 @@ Both are iterative DataFrame jobs.  Each round is a join of the edge list
 with the current node values followed by an aggregation; every few rounds
 the node table is checkpointed to the shared checkpoint folder, which cuts
 the lineage (plans stay small) and means a lost executor costs at most the
-rounds since the last checkpoint.  The node table is broadcast to the edge
-join only when the measured node count is below a bound; beyond it the join
-shuffles, and adaptive execution splits hot partitions such as a bot with a
-very large number of edges.
+rounds since the last checkpoint.  Adaptive
+execution picks the join by measured size and splits hot partitions, such as a
+bot with a very large number of edges.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzscope.operators.joins import BROADCAST_ROWS, SALTS
 from buzzscope.session import saved, work_dir
 
 CHECKPOINT_EVERY = 10
 
 
-def _with_node_values(edges: DataFrame, values: DataFrame, key: str, n_nodes: int) -> DataFrame:
-    """Edges joined to the value of their ``key`` node.  The node table's size
-    is known (``n_nodes``): it is broadcast below the bound; above it the
-    join is salted on the edge's other end, so a node with a very large
-    number of edges is split over many tasks."""
-    if n_nodes <= BROADCAST_ROWS:
-        return edges.join(F.broadcast(values), key)
-    other = [c for c in edges.columns if c != key]
-    salted = edges.withColumn("_salt", F.pmod(F.xxhash64(*other), F.lit(SALTS)))
-    spread = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(spread, [key, "_salt"]).drop("_salt")
-
-
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 2e-5,
-    max_iter: int = 300,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
@@ -74,16 +60,16 @@ def pagerank(
     base = F.lit((1 - damping) / n)
     ranks = node_table.select("node", base.alias("x")).checkpoint()
     settled = ranks
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         contrib = (
-            _with_node_values(links, ranks.select(F.col("node").alias("src"), "x"), "src", n)
+            links.join(ranks.select(F.col("node").alias("src"), "x"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("x") * F.col("p")).alias("c"))
         )
         ranks = node_table.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
         )
-        if i % CHECKPOINT_EVERY == 0 or i == max_iter:
+        if i % CHECKPOINT_EVERY == 0:
             ranks = ranks.checkpoint()
             compared = ranks.join(settled.withColumnRenamed("x", "previous"), "node")
             change = compared.agg(F.max(F.abs(F.col("x") - F.col("previous")) / F.col("x"))).first()[0]

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from buzzscope.functions.text import tokenize
 
 NUM_FEATURES = 1 << 16
-RULE_POSITIONS = 3
 RULE_MIN_PRECISION = 0.5
 
 
@@ -75,7 +74,7 @@ def fit_predict(
 def _positions(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     parts = [
         df.select(
-            *keep, F.lit(name).alias("field"), F.posexplode(F.slice(words, 1, RULE_POSITIONS)).alias("pos", "token")
+            *keep, F.lit(name).alias("field"), F.posexplode(words).alias("pos", "token")
         )
         for name, words in fields.items()
     ]

@@ -22,6 +22,7 @@ from buzzscope.functions.text import (
     client_name,
     html_escape,
     tweet_url,
+    upper_contains,
     utc_date,
     utc_day,
     word_tokens,
@@ -481,15 +482,11 @@ def hashtag_pairs(tweets: DataFrame, min_occurs: int = 2) -> DataFrame:
     return counts.where(F.col("n") >= min_occurs)
 
 
-def upper_contains_col(text: Column, word: Column) -> Column:
-    return F.coalesce(F.upper(text).contains(F.upper(word)), F.lit(False))
-
-
 def tweets_matching_keyword(tweets: DataFrame, word: str) -> DataFrame:
     """Distinct (created_at, screen_name, tweet_id, text) whose raw text holds
     ``word`` as a literal substring, ignoring case by full Unicode
     upper-casing.  The test is applied before the distinct shuffle."""
-    matching = tweets.where(upper_contains_col(F.col("text"), F.lit(word)))
+    matching = tweets.where(upper_contains("text", word))
     return keyword_records(matching)
 
 

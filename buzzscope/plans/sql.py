@@ -29,7 +29,7 @@ UTC_DAY = "strftime(epoch_ms({c}), '%Y-%m-%d')"
 # lower-cased, punctuation and digits spaced, split on Unicode white space.
 WORDS = (
     r"list_filter(regexp_split_to_array(regexp_replace(lower(translate("
-    r"regexp_replace({c}, 'htt(?:p)?://[^\n]*', '', 'g'), chr(34) || chr(39) || chr(10) || chr(9) || chr(13),"
+    r"regexp_replace({c}, 'http?://[^\n]*', '', 'g'), chr(34) || chr(39) || chr(10) || chr(9) || chr(13),"
     r" '     ')), '[!' || chr(34) || '#' || chr(39) || '(),./0-9:?@\\-]', ' ', 'g'),"
     r" '[\t-\r\x1c-\x20\x85\p{{Z}}]+'), lambda x: x <> '')"
 )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from buzzscope.functions.text import tsv_value
 from buzzscope.operators import tweets as ops
-from buzzscope.operators.counts import top_k
 from buzzscope.plans.sql import CLEAN, TWEET_RECORDS_CTE, UPPER, UTC_DAY, stat_items_cte, stats_select
 from buzzscope.sources import tables
 from buzzscope.schemas import PROFILE_COLUMNS
@@ -492,11 +491,6 @@ FROM p
 """
 
 
-def tweet_report_tables_top(spark: SparkSession, root: str, k: int) -> DataFrame:
-    """The report tables with ``k`` rows per table (prefix law check)."""
-    return top_k(tweet_stats(spark, root), k, by=("dimension",))
-
-
 def tweet_json_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Collected tweet lines that are not valid records under the fixed schema."""
     return line_rejects(tables.tweet_json(spark, root))

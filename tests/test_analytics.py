@@ -187,19 +187,7 @@ def test_data_root_is_required(monkeypatch):
         data_root()
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
-    from buzzscope.operators.joins import lookup_join
-
-    # A hot key: most rows of the large side share key 1.
-    large = spark.range(0, 5000).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE 1 END AS k", "id AS v")
-    small = spark.range(0, 5000).selectExpr("id AS k", "id * 2 AS w")
-    plain = normalize(large.join(small, "k", "left").collect())
-    assert normalize(lookup_join(large, small, ["k"], "left", broadcast_rows=10).collect()) == plain
-    assert normalize(lookup_join(large, small, ["k"], "left").collect()) == plain
-
-
-def test_graphs_without_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "BROADCAST_ROWS", 0)
+def test_graphs_of_a_few_nodes(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("x", "y")], "a string, b string")
     got = {r.node: r.component for r in graphs.connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
@@ -208,17 +196,26 @@ def test_graphs_without_broadcast(spark, monkeypatch):
     assert {r.node: round(r.rank, 6) for r in ranks.collect()} == {"a": 0.5, "b": 0.5}
 
 
-def test_watch_list_chunks_are_bounded(spark, monkeypatch):
+def test_watch_lists_of_any_length(spark):
     from buzzscope.operators import search
 
-    monkeypatch.setattr(search, "WORDS_PER_BROADCAST", 7)
-    words = spark.range(0, 100).selectExpr("id AS word_id", "concat('w', id) AS word")
-    chunked, chunks = search._word_chunks(words)
-    sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
-    assert max(sizes) <= 7 and sum(sizes) == 100 and chunks >= 15
-    texts = spark.createDataFrame([("w1 w22 w99",)], "t string")
-    hits = {r.word_id for r in search.match_words(texts, F.col("t"), words).collect()}
-    assert hits == {1, 2, 9, 22, 99}
+    # Made-up words: empty, one letter, repeated, and thousands that occur nowhere.
+    words = spark.range(0, 20_000).selectExpr(
+        "id AS word_id", "CASE id WHEN 0 THEN '' WHEN 3 THEN 'x' WHEN 4 THEN 'W22' ELSE concat('w', id) END AS word"
+    )
+    texts = spark.createDataFrame([("w1 w22 w99",), ("w1 w22 w99",), ("",), (None,)], "t string")
+    hits = normalize(r for r in search.match_words(texts, F.col("t"), words).select("t", "word_id").collect())
+    found = [("w1 w22 w99", i) for i in (0, 1, 2, 4, 9, 22, 99) if i != 2] * 2 + [("w1 w22 w99", 2)] * 2 + [("", 0)]
+    assert hits == normalize(found)
+
+
+def test_names_mentioned_only_by_authorless_records_are_ranked(spark, sf0001):
+    from buzzscope.plans import analytics_jobs
+    from buzzscope.sources import tables
+
+    tweets = tables.tweets(spark, sf0001)
+    names = tweets.select(F.explode("userMentionEntities.screenName").alias("n")).union(tweets.select("user.screenName"))
+    assert analytics_jobs.mention_pagerank(spark, sf0001).count() == names.where("n is not null").distinct().count()
 
 
 def test_profile_changes_by_day_against_plain_python(spark, sf001):

@@ -157,24 +157,6 @@ def test_watch_words(spark, feed_case):
     assert normalize(search_jobs.watch_word_stats(spark, root).collect()) == normalize(want_stats)
 
 
-def test_automaton_matching_equals_join(spark, feed_case, monkeypatch):
-    from pyspark.sql import functions as F
-
-    from buzzscope.operators import search
-    from buzzscope.sources import tables
-
-    root = feed_case[0]
-    words = tables.watch_words(spark, root)
-    # Made-up extra words for the test: an empty word and a repeated word.
-    extra = spark.createDataFrame([(9001, ""), (9002, "TRAMline"), (9003, "ß")], "word_id long, word string")
-    listed = words.unionByName(extra)
-    lines = tables.feed_lines(spark, root).select("line").distinct()
-    joined = normalize(search.match_words(lines, F.col("line"), listed).collect())
-    monkeypatch.setattr(search, "AUTOMATON_MIN_WORDS", 0)
-    scanned = normalize(search.match_words(lines, F.col("line"), listed).collect())
-    assert scanned == joined
-
-
 def test_rejects_by_reason(spark, feed_case):
     root, rows, parsed = feed_case
     from buzzscope.sources.feeds import reject_reason

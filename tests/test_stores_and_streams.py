@@ -3,6 +3,7 @@ reruns, restarts and replays leave the stores unchanged."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -196,3 +197,56 @@ def test_read_feed_day(spark, tmp_path):
         out.write("<item><title>x</title></item>\n<item>\n")
     got = read_feed_day(spark, str(tmp_path), today="2026-03-05").collect()
     assert [(str(r.file_date), r.line) for r in got] == [("2026-03-04", "<item><title>x</title></item>"), ("2026-03-04", "<item>")]
+
+
+def test_reruns_leave_no_old_rows(spark, sf0001, tmp_path):
+    from buzzscope.plans import store_jobs
+    from buzzscope.sources import results, tables
+
+    # A made-up collection name with characters that folder names escape.
+    tweets = tables.tweets(spark, sf0001).limit(200).withColumn("collection", F.lit("#heat:wave"))
+    tweets = tweets.withColumn("file_date", F.lit("2026-03-02").cast("date"))
+    store = str(tmp_path / "periods")
+
+    def stored():
+        return results.read_store(spark, store, store_jobs.PERIOD_STORE_SCHEMA).count()
+
+    store_jobs.store_all_periods(tweets, store)
+    rows = stored()
+    store_jobs.store_period(tweets, store, "#heat:wave", "2026-03")
+    assert stored() == rows > 0
+    store_jobs.store_period(tweets.where("false"), store, "#heat:wave", "2026-03")
+    assert stored() == rows / 2
+    store_jobs.store_all_periods(tweets.where("false"), store)
+    assert stored() == 0
+
+
+def test_repaired_feed_lines_leave_the_rejects(spark, tmp_path):
+    from buzzscope.plans import store_jobs
+
+    # Made-up feed lines, one of them broken in the first run.
+    good, bad = "<item><title>a</title></item>", "<item><title>b</title>"
+    schema, store = "file_date date, line string", str(tmp_path / "feeds")
+    days = [datetime.date(2026, 3, 1), datetime.date(2026, 3, 2)]
+    store_jobs.store_feed_days(spark.createDataFrame([(d, x) for d in days for x in (good, bad)], schema), store)
+    store_jobs.store_feed_days(spark.createDataFrame([(days[0], good), (days[0], bad + "</item>")], schema), store)
+    left = spark.read.schema("line string, file_date date").parquet(f"{store}/rejects").collect()
+    assert [r.file_date for r in left] == [days[1]]
+
+
+def test_raw_period_files(spark, tmp_path):
+    import gzip
+
+    from buzzscope.sources.tweets import read_period
+
+    folder = tmp_path / "searches" / "heat wave" / "2026" / "03"
+    folder.mkdir(parents=True)
+    # Made-up lines: one record, the record with text behind it, and a broken one.
+    record = '{"id": 1, "text": "a"}'
+    for name in ("02.gz", "02-1.gz", "03.gz"):
+        with gzip.open(folder / name, "wt") as file:
+            file.write(f'{record}\n{record} tail\n{{"id": \n')
+    day = read_period(spark, str(tmp_path), "searches", "2026-03-02", "heat wave")
+    found = day.select("id", "collection", "file_date").collect()
+    assert [tuple(r) for r in found] == [(1, "heat wave", datetime.date(2026, 3, 2))] * 2
+    assert read_period(spark, str(tmp_path), "searches", "2026-03", "heat wave").count() == 3
