@@ -35,7 +35,7 @@ CONTAINERS = {"article", "body", "center", "div", "header", "html", "main", "sec
 BLOCKS = CONTAINERS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
     "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "summary", "th", "thead", "ul",
-}
+}
 #: Words in a class, id or role that mark what surrounds an article.
 NOISE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
