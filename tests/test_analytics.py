@@ -164,6 +164,7 @@ def test_topic_clusters_and_story_groups(spark, sf001):
     hashtags = topics.where("kind = 'hashtag'")
     assert hashtags.count() > 0
     assert hashtags.where("term < topic").count() == 0
+    assert hashtags.groupBy("collection").agg(F.count_distinct("topic").alias("n")).where("n > 1").count() >= 3
     stories = jobs.near_duplicate_news(spark, sf001).collect()
     groups = collections.defaultdict(list)
     for r in stories:
@@ -173,6 +174,23 @@ def test_topic_clusters_and_story_groups(spark, sf001):
         assert len({m.source for m in members}) >= 2 or len({m.file_date for m in members}) >= 2
 
 
+def test_two_topics_with_a_common_hashtag(spark):
+    from buzzscope.operators.topics import hashtag_topics
+
+    # Made-up posts: two topics, and one tag that stands in all of them.
+    rows = [("c", ["City", "tram", "Rail"], "late again", i) for i in range(5)]
+    rows += [("c", ["city", "roof", "moss"], "late green", i) for i in range(5, 10)]
+    rows += [("c", None, "x", 10), ("c", [None], None, 11)]
+    records = spark.createDataFrame(rows, "collection string, hashtags array<string>, text string, tweet_id bigint")
+    got = hashtag_topics(records).select("topic", "kind", "term", "n").collect()
+    assert normalize(got) == normalize(
+        [("rail", "hashtag", "rail", 5), ("rail", "hashtag", "tram", 5), ("moss", "hashtag", "moss", 5)]
+        + [("moss", "hashtag", "roof", 5), ("rail", "word", "late", 5), ("rail", "word", "again", 5)]
+        + [("moss", "word", "late", 5), ("moss", "word", "green", 5)]
+    )
+    assert hashtag_topics(records.limit(0)).count() == 0
+
+
 def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("x", "y"), ("z", "z")], "a string, b string")
     got = {r.node: (r.component, r.size) for r in graphs.connected_components(edges).collect()}
