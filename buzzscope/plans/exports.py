@@ -30,7 +30,7 @@ from buzzscope.schemas import FEED_DIMENSIONS, KEYWORD_DIMENSIONS, PROFILE_COLUM
 from buzzscope.sources import results
 
 
-def write_count_datasets(stats: DataFrame, target: str, dimensions, single_file: bool = True) -> None:
+def write_count_datasets(stats: DataFrame, target: str, dimensions, single_file: bool = False) -> None:
     """Write each dimension of long-form statistics as its own headerless
     'n TAB item' dataset under ``target``, ordered by count when one file is
     asked for."""
@@ -43,7 +43,7 @@ def write_count_datasets(stats: DataFrame, target: str, dimensions, single_file:
 
 
 def export_tweet_stats(
-    tweets: DataFrame, target: str, min_occurs: int = 2, include_texts: bool = False, single_file: bool = True
+    tweets: DataFrame, target: str, min_occurs: int = 2, include_texts: bool = False, single_file: bool = False
 ) -> None:
     """Write the nine tweet frequency datasets, users_details and (with
     ``include_texts``) the tweets dataset under ``target``."""
@@ -55,7 +55,7 @@ def export_tweet_stats(
         results.write_tsv(texts, os.path.join(target, "tweets"), ["text", "screen_name", "tweet_id"])
 
 
-def export_feed_stats(lines: DataFrame, day: str, target: str, single_file: bool = True) -> None:
+def export_feed_stats(lines: DataFrame, day: str, target: str, single_file: bool = False) -> None:
     """Write one day's feed frequency datasets, news and rejects under ``target``."""
     day_lines = feed_ops.day_lines(lines, day)
     parsed = feed_ops.parsed_lines(day_lines, keys=("line",))
@@ -70,7 +70,7 @@ def export_feed_stats(lines: DataFrame, day: str, target: str, single_file: bool
     results.write_tsv(saved.where(~F.col("item.valid")), os.path.join(target, "rejects"), ["line"])
 
 
-def export_keyword_stats(tweets: DataFrame, lines: DataFrame, word: str, target: str, single_file: bool = True) -> None:
+def export_keyword_stats(tweets: DataFrame, lines: DataFrame, word: str, target: str, single_file: bool = False) -> None:
     """Write the keyword search's news, words, days and sources datasets
     under ``target``/<word as given>."""
     folder = os.path.join(target, word)
