@@ -28,8 +28,6 @@ from buzzscope.llm.words import SOLID, slices, words
 from buzzscope.session import saved
 
 START, END = 1, 2
-#: Pairs seen less often count as unseen.
-LEAST_PAIRS = 2
 #: Counts above this are trusted and not discounted.
 DISCOUNTED = 5
 SLICE_BYTES = 8 << 20
@@ -72,12 +70,12 @@ def _emitted(rows: DataFrame, names: str, count) -> DataFrame:
     return rows.select("key", "text").mapInArrow(emit, ", ".join(f"{name} bigint" for name in names.split()))
 
 
-def discounts(counts_of_counts: dict[int, int], least: int = 1) -> list[float]:
-    """Good-Turing factors for the counts ``least`` to ``DISCOUNTED``.  Where
+def discounts(counts_of_counts: dict[int, int]) -> list[float]:
+    """Good-Turing factors for the counts 1 to ``DISCOUNTED``.  Where
     the counts of counts are too irregular for them, which small or much
     copied corpora cause, an absolute discount takes their place."""
     n = [0, *[counts_of_counts.get(c, 0) for c in range(1, DISCOUNTED + 2)]]
-    wanted = range(least, DISCOUNTED + 1)
+    wanted = range(1, DISCOUNTED + 1)
     if all(n[1:]):
         common = (DISCOUNTED + 1) * n[-1] / n[1]
         factors = [((c + 1) * n[c + 1] / (c * n[c]) - common) / (1 - common) if common != 1 else 0 for c in wanted]
@@ -87,9 +85,9 @@ def discounts(counts_of_counts: dict[int, int], least: int = 1) -> list[float]:
     return [(c - absolute) / c for c in wanted]
 
 
-def _discounted(count: Column, factors: list[float], least: int) -> Column:
+def _discounted(count: Column, factors: list[float]) -> Column:
     table = F.array(*[F.lit(float(factor)) for factor in factors])
-    return count * F.when(count <= DISCOUNTED, F.get(table, (count - least).cast("int"))).otherwise(1.0)
+    return count * F.when(count <= DISCOUNTED, F.get(table, (count - 1).cast("int"))).otherwise(1.0)
 
 
 @dataclass
@@ -116,7 +114,7 @@ def train(rows: DataFrame) -> KatzModel:
     counts = saved(word_rows.groupBy("word").agg(F.sum("n").alias("n")), "katz-words")
     total, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     factors = discounts(_counts_of_counts(counts))
-    discounted = _discounted(F.col("n"), factors, 1)
+    discounted = _discounted(F.col("n"), factors)
     mass = counts.agg(F.sum(discounted)).first()[0] or 0.0
     unknown = max(1 - mass / max(total, 1), 1 / (total + vocabulary + 1))
     known = counts.withColumn("p", discounted * F.lit((1 - unknown) / max(mass, 1.0)))
@@ -124,20 +122,19 @@ def train(rows: DataFrame) -> KatzModel:
     pair_rows = _emitted(rows, "history word n", lambda keys, text, history, word: _counted(history, word))
     pairs = pair_rows.groupBy("history", "word").agg(F.sum("n").alias("n"))
     pairs = saved(pairs, "katz-pairs")
-    pair_factors = discounts(_counts_of_counts(pairs), LEAST_PAIRS)
+    pair_factors = discounts(_counts_of_counts(pairs))
     documents = counts.where(F.col("word") == END).select(F.lit(START).cast("bigint").alias("history"), "n")
     histories = counts.select(F.col("word").alias("history"), "n").union(documents)
     seen = (
-        pairs.where(F.col("n") >= LEAST_PAIRS)
-        .join(known.select("word", "p"), "word")
+        pairs.join(known.select("word", "p"), "word")
         .join(histories.withColumnRenamed("n", "n_history"), "history")
-        .withColumn("reduced", _discounted(F.col("n"), pair_factors, LEAST_PAIRS))
+        .withColumn("reduced", _discounted(F.col("n"), pair_factors))
     )
     weights = seen.groupBy("history").agg(
         F.sum("reduced").alias("reduced"), F.sum("p").alias("covered"), F.first("n_history").alias("n_history")
     )
     # A history whose counts are all above the discounted ones would leave nothing for new words.
-    out_of = F.col("n_history") + F.when(F.col("reduced") > F.col("n_history") - 0.5, 1).otherwise(0)
+    out_of = F.col("n_history") + F.when(F.col("reduced") >= F.col("n_history"), 1).otherwise(0)
     weights = weights.select("history", "covered", "reduced", out_of.alias("out_of")).select(
         "history", "out_of", F.log10((1 - F.col("reduced") / F.col("out_of")) / (1 - F.col("covered"))).alias("log_weight")
     )
