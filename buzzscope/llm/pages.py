@@ -29,6 +29,11 @@ NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)
 
 #: Elements whose content is not text of the page.
 SILENT = {"head", "iframe", "noscript", "object", "script", "style", "svg", "template", "textarea", "title"}
+#: Those of them that hold no tags, whatever looks like one, with what ends them.
+RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
+    for tag in ("iframe", "noscript", "script", "style", "textarea", "title")
+}
 #: Elements around the main text that are never part of it.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
 CONTAINERS = {"article", "body", "center", "div", "header", "html", "main", "section", "table", "tbody", "td", "tr"} | ASIDE
@@ -58,7 +63,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
         if text:
             yield stack[-1][1], stack[-1][2], text, linked
 
-    for found in TAG.finditer(page):
+    while found := TAG.search(page, at):
         if silent is None and found.start() > at:
             parts.append(page[at : found.start()])
             linked += (found.start() - at) * in_link
@@ -66,6 +71,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
         if found[2] is None:
             continue
         closing, tag = bool(found[1]), found[2].lower()
+        if tag in RAW and not closing and not found[3].endswith("/") and (end := RAW[tag].search(page, at)):
+            at = end.start()
         if silent is not None:
             if closing and tag == silent or tag == "body":
                 silent = None
