@@ -5,7 +5,8 @@ links, and the page votes for its best one.  A vote names the container by its
 path of tags and classes, with numbers generalised, so that pages made from one
 template vote alike.  Spark counts the votes by host; all pages of a host are
 then read again at the path that won, which also serves pages whose own text
-is too short to tell.
+is too short to tell.  What stands around that container and belongs to the
+article, such as a heading or a lead with a container of its own, is read too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +49,41 @@ NOISE = re.compile(
     r"footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|search|"
     r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
+#: Those of them, and the elements, that surround a site's pages rather than stand in an article.
+FRAME = re.compile(
+    r"(?<![a-z])(?:banner|breadcrumbs?|complementary|contentinfo|footer|masthead|menu|nav|navbar|navigation|sidebar|"
+    r"toolbar)(?![a-z])"
+)
+FRAMES = {"aside", "footer", "header", "menu", "nav"}
+BESIDE, FRAMING = 1, 2
+
+
+class Block(NamedTuple):
+    """A block of text: the path of its container, whether it is beside the
+    main text (0, ``BESIDE`` or, in a site's frame, ``FRAMING``), and how many
+    of its characters are in links."""
+
+    path: str
+    noise: int
+    text: str
+    linked: int
+
+    def inside(self, path: str) -> bool:
+        return f"{self.path}/".startswith(f"{path}/")
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
-    """(container path, whether it is beside the main text, text, characters
-    in links) for every block of text in a page, in page order.
+def blocks(page: str) -> Iterator[Block]:
+    """Every block of text in a page, in page order.
 
     Elements that were never closed end with their container."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
     parts: list[str] = []
     linked, in_link, at, silent = 0, False, 0, None
 
-    def block() -> Iterator[tuple[str, bool, str, int]]:
+    def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield stack[-1][1], stack[-1][2], text, linked
+            yield Block(stack[-1][1], stack[-1][2], text, linked)
 
     while found := TAG.search(page, at):
         if silent is None and found.start() > at:
@@ -93,8 +115,12 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
                 classes = [x[2].strip("\"'").lower() for x in NAMES.finditer(found[3]) if x[1].lower() == "class"]
                 step = ".".join([tag, *sorted(re.sub(r"[0-9]+", "0", " ".join(classes)).split())])
                 in_article = any(name in ("article", "main") for name, _, _ in stack)
-                noise = tag in ASIDE or tag == "header" and not in_article or bool(NOISE.search(names))
-                stack.append((tag, f"{stack[-1][1]}/{step}", stack[-1][2] or noise and tag not in ("html", "body")))
+                noise = 0
+                if tag not in ("html", "body") and (
+                    tag in ASIDE or tag == "header" and not in_article or NOISE.search(names)
+                ):
+                    noise = FRAMING if tag in FRAMES or FRAME.search(names) else BESIDE
+                stack.append((tag, f"{stack[-1][1]}/{step}", max(stack[-1][2], noise)))
             elif tag in CONTAINERS and any(name == tag for name, _, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
@@ -103,7 +129,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
     yield from block()
 
 
-def best_container(found: list[tuple[str, bool, str, int]]) -> tuple[str, int]:
+def best_container(found: list[Block]) -> tuple[str, int]:
     """The path of the container with most text outside links, and how much.
     Half of a container's score also counts for the one around it, which
     brings together an article whose parts have containers of their own."""
@@ -120,9 +146,28 @@ def best_container(found: list[tuple[str, bool, str, int]]) -> tuple[str, int]:
     return path, int(own[path])
 
 
-def text_at(found: list[tuple[str, bool, str, int]], path: str) -> str:
-    """The blocks inside the containers at ``path``, one to a line."""
-    return "\n".join(text for at, noise, text, _ in found if not noise and f"{at}/".startswith(f"{path}/"))
+def widened(found: list[Block], path: str) -> str:
+    """The outermost container around ``path`` that only adds to the article:
+    an article element, or one that holds neither a part of the site's frame
+    nor mostly links besides."""
+    around, free = path, True
+    while around := around.rpartition("/")[0]:
+        others = [block for block in found if block.inside(around) and not block.inside(path)]
+        plain = [block for block in others if not block.noise]
+        free = free and all(block.noise != FRAMING for block in others)
+        free = free and 2 * sum(block.linked for block in plain) <= sum(len(block.text) for block in plain)
+        if plain and (free or re.match(r"article(?:\.|$)", around.rpartition("/")[2])):
+            path = around
+    return path
+
+
+def text_at(found: list[Block], path: str) -> str:
+    """The blocks of the article that the containers at ``path`` belong to,
+    one to a line; nothing where the page has no text at ``path``."""
+    if not any(block.inside(path) and not block.noise for block in found):
+        return ""
+    path = widened(found, path)
+    return "\n".join(block.text for block in found if block.inside(path) and not block.noise)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
