@@ -56,34 +56,64 @@ FRAME = re.compile(
 )
 FRAMES = {"aside", "footer", "header", "menu", "nav"}
 BESIDE, FRAMING = 1, 2
+#: What text counts in the vote when a noise word marks a container around it that may yet hold the article.
+DOUBTED = 0.05
 
 
 class Block(NamedTuple):
     """A block of text: the path of its container, whether it is beside the
     main text (0, ``BESIDE`` or, in a site's frame, ``FRAMING``), and how many
-    of its characters are in links."""
+    of its characters are in links.  ``marks`` are the containers around it
+    that a noise word marks, each as its number and the length of its path."""
 
     path: str
     noise: int
     text: str
     linked: int
+    marks: tuple[tuple[int, int], ...] = ()
+
+    @property
+    def plain(self) -> int:
+        """What the text outside links is worth."""
+        return 0 if self.noise else max(len(self.text) - 2 * self.linked, 0)
 
     def inside(self, path: str) -> bool:
         return f"{self.path}/".startswith(f"{path}/")
 
 
-def blocks(page: str) -> Iterator[Block]:
+def blocks(page: str) -> list[Block]:
     """Every block of text in a page, in page order.
 
+    A noise word makes noise of its container, unless that is or holds an
+    article or main element, or has most of the page's text outside links."""
+    levels: dict[tuple[int, int], int] = {}
+    spared: set[tuple[int, int]] = set()
+    found = list(_parsed(page, levels, spared))
+    if levels:
+        worth: dict[tuple[int, int], int] = defaultdict(int)
+        for block in found:
+            for mark in block.marks:
+                worth[mark] += block.plain
+        total = sum(block.plain for block in found)
+        noisy = {mark: level for mark, level in levels.items() if mark not in spared and 2 * worth[mark] <= total}
+        found = [b._replace(noise=max([b.noise, *[noisy.get(mark, 0) for mark in b.marks]])) for b in found]
+    return found
+
+
+def _parsed(page: str, levels: dict[tuple[int, int], int], spared: set[tuple[int, int]]) -> Iterator[Block]:
+    """The blocks with only their elements judged.  Adds to ``levels`` what
+    each mark would make of its container, and to ``spared`` the marks of
+    containers that are or hold an article or main element.
+
     Elements that were never closed end with their container."""
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    stack: list[tuple[str, str, int, tuple[tuple[int, int], ...]]] = [("", "", 0, ())]
     parts: list[str] = []
     linked, in_link, at, silent = 0, False, 0, None
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(stack[-1][1], stack[-1][2], text, linked)
+            yield Block(stack[-1][1], stack[-1][2], text, linked, stack[-1][3])
 
     while found := TAG.search(page, at):
         if silent is None and found.start() > at:
@@ -114,14 +144,20 @@ def blocks(page: str) -> Iterator[Block]:
                 names = " ".join(x[2].strip("\"'").lower() for x in NAMES.finditer(found[3]))
                 classes = [x[2].strip("\"'").lower() for x in NAMES.finditer(found[3]) if x[1].lower() == "class"]
                 step = ".".join([tag, *sorted(re.sub(r"[0-9]+", "0", " ".join(classes)).split())])
-                in_article = any(name in ("article", "main") for name, _, _ in stack)
-                noise = 0
-                if tag not in ("html", "body") and (
-                    tag in ASIDE or tag == "header" and not in_article or NOISE.search(names)
-                ):
-                    noise = FRAMING if tag in FRAMES or FRAME.search(names) else BESIDE
-                stack.append((tag, f"{stack[-1][1]}/{step}", max(stack[-1][2], noise)))
-            elif tag in CONTAINERS and any(name == tag for name, _, _ in stack):
+                in_article = any(name in ("article", "main") for name, *_ in stack)
+                path, noise, marks = f"{stack[-1][1]}/{step}", stack[-1][2], stack[-1][3]
+                level = FRAMING if tag in FRAMES or FRAME.search(names) else BESIDE
+                marked = tag not in ("html", "body") and NOISE.search(names)
+                if tag in ASIDE or tag == "header" and not in_article:
+                    noise = max(noise, level)
+                elif marked:
+                    marks = (*marks, (len(levels), len(path)))
+                    levels[marks[-1]] = level
+                # A marked article among others in a marked container is a comment or a teaser.
+                if tag in ("article", "main") and (not marked or len(marks) == 1):
+                    spared.update(marks)
+                stack.append((tag, path, noise, marks))
+            elif tag in CONTAINERS and any(name == tag for name, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
     if silent is None:
@@ -134,11 +170,11 @@ def best_container(found: list[Block]) -> tuple[str, int]:
     Half of a container's score also counts for the one around it, which
     brings together an article whose parts have containers of their own."""
     own: dict[str, float] = defaultdict(float)
-    for path, noise, text, linked in found:
-        if not noise:
-            value = max(len(text) - 2 * linked, 0)
-            own[path] += value
-            own[path.rpartition("/")[0]] += value / 2
+    for block in found:
+        if not block.noise:
+            value = block.plain * (DOUBTED if block.marks else 1)
+            own[block.path] += value
+            own[block.path.rpartition("/")[0]] += value / 2
     own.pop("", None)
     if not own:
         return "", 0
@@ -161,11 +197,24 @@ def widened(found: list[Block], path: str) -> str:
     return path
 
 
+def judged(found: list[Block], path: str) -> list[Block]:
+    """The blocks as seen from the containers at ``path``: marks around these
+    no longer count, and all others make noise of their containers."""
+    around = {
+        frozenset(mark for mark in block.marks if mark[1] <= len(path))
+        for block in found
+        if block.inside(path) and not block.noise
+    }
+    fewest = frozenset().union(*[marks for marks in around if not any(other < marks for other in around)])
+    return [block if fewest.issuperset(block.marks) else block._replace(noise=block.noise or BESIDE) for block in found]
+
+
 def text_at(found: list[Block], path: str) -> str:
     """The blocks of the article that the containers at ``path`` belong to,
     one to a line; nothing where the page has no text at ``path``."""
     if not any(block.inside(path) and not block.noise for block in found):
         return ""
+    found = judged(found, path)
     path = widened(found, path)
     return "\n".join(block.text for block in found if block.inside(path) and not block.noise)
 
@@ -183,7 +232,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                votes = [best_container(list(blocks(page or ""))) for page in part.column("text").to_pylist()]
+                votes = [best_container(blocks(page or "")) for page in part.column("text").to_pylist()]
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*votes, strict=True), (pa.string(), pa.int64()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("host"), *columns], names=["host", "path", "score"])
 
@@ -198,7 +247,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             for part in slices(batch):
                 texts = []
                 for page, path in zip(part.column("text").to_pylist(), part.column("path").to_pylist(), strict=True):
-                    found = list(blocks(page or ""))
+                    found = blocks(page or "")
                     text = text_at(found, path) if path else ""
                     texts.append(text or text_at(found, best_container(found)[0]))
                 columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string())]
