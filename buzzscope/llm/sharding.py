@@ -4,10 +4,11 @@ Records are ordered by a hash of their text, so equal texts are neighbours.
 A sample of keys, drawn in proportion to size, gives quantile boundaries; they
 cut the order into many small ranges.  The ranges' exact sizes are then
 measured and the ranges dealt to the shards, largest first, each to the shard
-with the fewest bytes.  A range that came out overfull, such as one text with
-a great many copies, is subdivided by document: its parts are numbered in
-separate tasks, and where it exceeds a shard's share they also go to separate
-shards.  All other equal texts share a shard.
+with the fewest bytes.  A text whose copies alone overfill a range gets a range
+of its own, subdivided by document; any other overfull range is subdivided by
+text.  Parts are numbered in separate tasks, and where their range exceeds a
+shard's share they also go to separate shards.  So equal texts share a shard
+unless their copies exceed its share.
 
 Only keys and sizes are shuffled, never texts, and the driver sees one row
 per range.
@@ -52,8 +53,17 @@ def assign_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
 
     full = max(2 * total // n_ranges, 1)
     bytes_of = {row["range"]: row["size"] for row in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()}
-    parts = F.array(*[F.lit(math.ceil(bytes_of.get(r, 1) / full)) for r in range(n_ranges)])
-    spread = F.xxhash64("doc_id", "text_crc32", F.lit("part"))
+    copied = _copied_texts(ranged, [r for r, size in bytes_of.items() if size > full], full)
+    for own, (shared, _, size) in enumerate(copied, n_ranges):
+        bytes_of[own] = size
+        bytes_of[shared] -= size
+    if copied:
+        place = F.array_position(F.array(*[F.lit(key) for _, key, _ in copied]), F.col("key")).cast("int")
+        among = F.col("range").isin(sorted({shared for shared, _, _ in copied}))
+        ranged = ranged.withColumn("range", F.when(among & (place > 0), place + (n_ranges - 1)).otherwise(F.col("range")))
+    parts = F.array(*[F.lit(max(math.ceil(bytes_of.get(r, 1) / full), 1)) for r in range(n_ranges + len(copied))])
+    by_document, by_text = F.xxhash64("doc_id", "text_crc32", F.lit("part")), F.xxhash64("key", F.lit("part"))
+    spread = F.when(F.col("range") >= n_ranges, by_document).otherwise(by_text)
     ranged = ranged.withColumn("part", F.pmod(spread, F.get(parts, F.col("range"))).cast("int"))
 
     measured = ranged.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"))
@@ -67,6 +77,16 @@ def assign_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     )
 
 
+def _copied_texts(ranged: DataFrame, overfull: list[int], full: int) -> list[tuple[int, int, int]]:
+    """(range, key, bytes) of the texts in the ``overfull`` ranges that have
+    more than ``full`` bytes with all their copies.  These are fewer than the
+    ranges."""
+    if not overfull:
+        return []
+    sizes = ranged.where(F.col("range").isin(overfull)).groupBy("range", "key").agg(F.sum("size").alias("size"))
+    return sorted(tuple(row) for row in sizes.where(F.col("size") > full).collect())
+
+
 def _splitters(keyed: DataFrame, total: int, n_ranges: int) -> list[int]:
     """Quantile boundaries of a sample in which a row appears in proportion to
     its size: about ``SAMPLES_PER_RANGE`` times for a range's worth of bytes."""
