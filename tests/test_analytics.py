@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzscope.functions.text import word_tokens
-from buzzscope.operators import graphs
+from buzzscope.operators import graphs, similarity
 from buzzscope.operators import tweets as ops
 from buzzscope.plans import analytics_jobs as jobs
 from buzzscope.plans import tweet_jobs
@@ -261,3 +261,12 @@ def test_profile_changes_by_day_against_plain_python(spark, sf001):
                     changes[(day, name)].add(user_id)
     want = normalize([(day, name, len(users)) for (day, name), users in changes.items()])
     assert got == want
+
+
+def test_pairs_right_at_the_threshold_are_found(spark):
+    rows = []
+    for i in range(2000):
+        shared = [f"s{i}-{k}" for k in range(6)]
+        rows += [(2 * i + side, [*shared, f"a{side}-{i}", f"b{side}-{i}"]) for side in (0, 1)]
+    pairs = similarity.similar_pairs(spark.createDataFrame(rows, "uid bigint, words array<string>"), threshold=0.6)
+    assert sorted(map(tuple, pairs.collect())) == [(2 * i, 2 * i + 1, 0.6) for i in range(2000)]
