@@ -7,12 +7,13 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 
 from buzzscope.llm import token_alignment
-from buzzscope.llm.token_alignment import aligned_tokens, groups, load_tokenizers
+from buzzscope.llm.token_alignment import aligned_tokens, load_tokenizers, shared_cuts
 from tests.conftest import data_root
 
 SCHEMA = "doc_id bigint, text string, n_a int, link string"
@@ -121,7 +122,9 @@ def test_no_documents(spark):
     assert found(aligned_tokens(spark.createDataFrame([], SCHEMA), load_tokenizers())) == []
 
 
-def test_groups_end_at_every_common_end():
-    assert groups([1, 2, 4, 7, 9], [2, 3, 7, 9]) == [(0, 2, 0, 1), (2, 4, 1, 3), (4, 5, 3, 4)]
-    assert groups([5], [1, 2, 5]) == [(0, 1, 0, 3)]
-    assert len(groups(list(range(1, 5001)), list(range(1, 5001)))) == 5000
+def test_cuts_are_all_common_ends():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 5, 40, 3000):
+        for share in (0.05, 0.5, 1):
+            a, b = (np.append(np.flatnonzero(rng.random(n) < share), n) for _ in range(2))
+            assert a[shared_cuts(a, b)].tolist() == np.intersect1d(a, b).tolist()
