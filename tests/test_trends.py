@@ -98,7 +98,7 @@ def test_planted_stories_are_found(spark):
         item("Council votes on night bus budget", "the council and the budget of the night bus"),
     ]
     letters = "abcdefghijklm"
-    noise = [f"the weather {a * 3}{b} {b * 3}{a} is here" for a in letters for b in letters]
+    noise = [f"the weather {a * 3}{b} {b * 4}{a} is here" for a in letters for b in letters]
     texts = [
         (5, "Crane collision: harbour bridge closes! http://t.example/x"),
         (6, "RT @ann: Crane collision: harbour bridge closes! http://t.example/y"),
