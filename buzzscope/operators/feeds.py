@@ -99,7 +99,7 @@ def titled(news_items: DataFrame) -> DataFrame:
     return news_items.where(F.col("title") != "")
 
 
-def news_digest(news_items: DataFrame) -> DataFrame:
+def news_digest(news_items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One HTML fragment per titled item: heading with category, source and
     date, the description and, when there is a link, a 'details' anchor."""
     t = titled(news_items)
@@ -118,7 +118,7 @@ def news_digest(news_items: DataFrame) -> DataFrame:
     link = F.when(
         F.col("link") != "", F.concat(F.lit(' <a href="'), html_escape("link"), F.lit('">details</a>'))
     ).otherwise(F.lit(""))
-    return t.select(F.concat(body, link).alias("html"))
+    return t.select(*keep, F.concat(body, link).alias("html"))
 
 
 def news_tsv_lines(news_items: DataFrame) -> DataFrame:

@@ -203,29 +203,31 @@ def report_tables(stats: DataFrame, top: int = 20, media_top: int = 6, by: Seque
     ``media_top`` images and every day of the daily series.  Words are not
     reported.
 
-    The statistics are checkpointed once, so the three rankings read one
+    The reported statistics are checkpointed once, so the three rankings read one
     small stored table instead of each recomputing the statistics."""
     keys = (*by, "dimension")
-    stats = materialize(stats)
+    stats = materialize(stats.where(F.col("dimension").isin(*REPORTED_TOP, "media", "tweets_by_day")))
     ranked = top_k(stats.where(F.col("dimension").isin(*REPORTED_TOP)), top, keys)
     media = top_k(stats.where(F.col("dimension") == "media"), media_top, keys)
     days = daily_series(stats.where(F.col("dimension") == "tweets_by_day"), keys)
     return ranked.unionByName(media).unionByName(days)
 
 
-def latest_profiles(tweets: DataFrame) -> DataFrame:
-    """Latest profile per user id from all rows (no distinct): the row with the
+def latest_profiles(tweets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Latest profile per user id (within the groups ``by``, if given) from all rows
+    (no distinct): the row with the
     highest tweet id wins, then the greatest by the remaining columns in order,
     null lowest.  ``max`` over a struct aggregates partially on the map side,
     so a prolific account does not pile up in one task."""
-    rows = profile_rows(tweets)
-    latest = rows.groupBy("user_id").agg(F.max(F.struct(*[c for c in PROFILE_COLUMNS])).alias("p"))
-    return latest.select("p.*")
+    rows = profile_rows(tweets, by)
+    latest = rows.groupBy(*by, "user_id").agg(F.max(F.struct(*[c for c in PROFILE_COLUMNS])).alias("p"))
+    return latest.select(*by, "p.*")
 
 
-def profile_rows(tweets: DataFrame) -> DataFrame:
+def profile_rows(tweets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One profile row per tweet row, in the users_details column order."""
     return tweets.where(F.col("user.id").isNotNull()).select(
+        *keep,
         F.col("id").alias("tweet_id"),
         F.col("user.id").alias("user_id"),
         F.col("user.name").alias("name"),
@@ -249,12 +251,13 @@ def merge_profiles(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(F.max(F.struct(*PROFILE_COLUMNS)).alias("p")).select("p.*")
 
 
-def tweet_texts(tweets: DataFrame) -> DataFrame:
-    """Cleaned text of every distinct (screen name, id, raw text)."""
+def tweet_texts(tweets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Cleaned text of every distinct (screen name, id, raw text), within the groups
+    ``by`` if given."""
     triples = tweets.select(
-        F.col("user.screenName").alias("screen_name"), F.col("id").alias("tweet_id"), "text"
+        *by, F.col("user.screenName").alias("screen_name"), F.col("id").alias("tweet_id"), "text"
     ).distinct()
-    return triples.select(clean_text("text").alias("text"), "screen_name", "tweet_id")
+    return triples.select(*by, clean_text("text").alias("text"), "screen_name", "tweet_id")
 
 
 def keyword_records(tweets: DataFrame) -> DataFrame:
@@ -285,14 +288,15 @@ def tweet_items(tweets: DataFrame) -> DataFrame:
 
 def tweet_digest(tweets: DataFrame) -> DataFrame:
     """One HTML link line per distinct (screen name, id, text)."""
-    triples = tweets.select(
-        F.col("user.screenName").alias("sn"), F.col("id").alias("tweet_id"), "text"
-    ).distinct()
-    sn = F.coalesce(html_escape("sn"), F.lit(""))
-    text = F.coalesce(html_escape(clean_text("text")), F.lit(""))
+    return tweet_texts(tweets).select(tweet_link_line().alias("html"))
+
+
+def tweet_link_line() -> Column:
+    """The HTML link line of a cleaned tweet text (text, screen_name, tweet_id)."""
+    sn = F.coalesce(html_escape("screen_name"), F.lit(""))
+    text = F.coalesce(html_escape("text"), F.lit(""))
     href = F.concat(F.lit("https://twitter.com/"), sn, F.lit("/status/"), F.col("tweet_id").cast("string"))
-    html = F.concat(F.lit('<a href="'), F.coalesce(href, F.lit("")), F.lit('">'), sn, F.lit("</a>: "), text)
-    return triples.select(html.alias("html"))
+    return F.concat(F.lit('<a href="'), F.coalesce(href, F.lit("")), F.lit('">'), sn, F.lit("</a>: "), text)
 
 
 def entity_occurrences(tweets: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +79,17 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def stored(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``frame`` written once and read back, as with ``saved``, for a block that
+    uses it up: its folder is deleted at the end."""
+    spark = frame.sparkSession
+    path = new_run_dir(spark, name)
+    frame.write.parquet(path)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
