@@ -91,5 +91,22 @@ def stored(frame: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_own(spark, path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def subfolders(spark: SparkSession, path: str, finished: bool = False) -> list[str]:
+    """The sorted names of the folders in ``path``, none if it does not exist; with
+    ``finished`` only those that a completed job wrote."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder) if status.isDirectory()]
+    return sorted(n for n in names if not finished or files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from buzzscope.operators import tweets as ops
@@ -13,6 +14,7 @@ from buzzscope.plans import feed_jobs, store_jobs, streaming_jobs, tweet_jobs
 from buzzscope.session import new_run_dir
 from buzzscope.sources import results, tables
 from buzzscope.streaming import jobs as streams
+from buzzscope.streaming.stores import CountStore, ProfileStore
 from tests.conftest import normalize
 
 
@@ -93,32 +95,114 @@ def test_keyword_alerts_equal_watch_word_items(spark, sf001):
     assert rows(got) == rows(want.select("word_id", "day", "source", "link", "text"))
 
 
-def test_hourly_hashtags_equal_batch_rule(spark, sf001):
-    got = streaming_jobs.streaming_hourly_hashtags(spark, sf001)
-    tw = tables.tweets(spark, sf001)
-    timely = tw.where(F.col("createdAt").isNotNull() & streams.on_time(F.col("createdAt"), F.col("file_date")))
-    units = ops.distinct_records(timely)
-    tags = units.select(
+def hourly_counts(tweets):
+    timely = tweets.where(F.col("createdAt").isNotNull() & streams.on_time(F.col("createdAt"), F.col("file_date")))
+    tags = ops.distinct_records(timely).select(
         F.timestamp_millis(F.col("created_at") - F.pmod("created_at", F.lit(3_600_000))).alias("window_start"),
         F.explode("hashtags").alias("tag"),
     ).where(F.col("tag").isNotNull())
-    want = tags.groupBy("window_start", F.lower("tag").alias("hashtag")).agg(F.count(F.lit(1)).alias("n"))
-    assert rows(got) == rows(want)
+    return tags.groupBy("window_start", F.lower("tag").alias("hashtag")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def test_stream_restart_and_batches(spark, sf001, tmp_path):
-    """Split the tweets into several files, stream them one file per batch,
-    stop after the first run and restart: counts equal the batch job."""
-    src_root = str(tmp_path / "tables")
-    tw = tables.tweets(spark, sf001)
-    tw.repartition(4, "id").write.parquet(os.path.join(src_root, "tweets.parquet"))
+def test_hourly_hashtags_equal_batch_rule(spark, sf001):
+    got = streaming_jobs.streaming_hourly_hashtags(spark, sf001)
+    assert rows(got) == rows(hourly_counts(tables.tweets(spark, sf001)))
+
+
+STREAMS = {
+    "tweets": (streams.tweet_stats_stream, streams.current_tweet_stats, ops.tweet_stats),
+    "profiles": (streams.profiles_stream, streams.current_profiles, ops.latest_profiles),
+}
+
+
+def add_days(spark, table, root: str, name: str, days) -> None:
+    """Append one file for each of the ``days`` of a table."""
+    for day in days:
+        part = table.where(F.col("file_date") == F.lit(day)).coalesce(1)
+        part.write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_restarted_tweet_streams_take_new_files(spark, sf0001, tmp_path, name):
+    run, current, batch_job = STREAMS[name]
+    tweets, root = tables.tweets(spark, sf0001), str(tmp_path / "tables")
+    days = [r[0] for r in tweets.select("file_date").distinct().orderBy("file_date").collect()][:9]
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    for part in (days[:5], days[5:], []):
+        add_days(spark, tweets, root, "tweets", part)
+        run(spark, root, store, checkpoint, files_per_batch=1)
+    assert rows(current(spark, store)) == rows(batch_job(tweets.where(F.col("file_date").isin(days))))
+
+
+def test_restarted_feed_and_alert_streams_take_new_files(spark, sf0001, tmp_path):
+    from buzzscope.operators import feeds as feed_ops
+    from buzzscope.operators.search import watch_word_items
+
+    tweets, lines, words = (read(spark, sf0001) for read in (tables.tweets, tables.feed_lines, tables.watch_words))
+    root, checkpoint = str(tmp_path / "tables"), str(tmp_path / "checkpoint")
+    words.write.parquet(os.path.join(root, "watch_words.parquet"))
+    days = [r[0] for r in lines.select("file_date").distinct().orderBy("file_date").collect()][:4]
+    for part in (days[:2], days[2:]):
+        add_days(spark, tweets, root, "tweets", part)
+        add_days(spark, lines, root, "feed_lines", part)
+        streams.feed_stats_stream(spark, root, str(tmp_path / "stats"), f"{checkpoint}/stats", files_per_batch=1)
+        streams.keyword_alert_streams(spark, root, str(tmp_path / "alerts"), f"{checkpoint}/alerts")
+    tweets, lines = (table.where(F.col("file_date").isin(days)) for table in (tweets, lines))
+    items = feed_ops.news(feed_ops.valid_items(lines), keep=("file_date",))
+    assert rows(streams.current_feed_stats(spark, str(tmp_path / "stats"))) == rows(feed_ops.feed_stats(items, ("file_date",)))
+    found = watch_word_items(tweets, lines, words).select("word_id", "day", "source", "link", "text")
+    assert rows(streams.current_alerts(spark, str(tmp_path / "alerts"))) == rows(found)
+
+
+def test_closed_hours_never_change(spark, sf0001, tmp_path):
+    tweets, root = tables.tweets(spark, sf0001), str(tmp_path / "tables")
+    days = [r[0] for r in tweets.select("file_date").distinct().orderBy("file_date").collect()][:8]
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
-    streams.tweet_stats_stream(spark, src_root, store, checkpoint, files_per_batch=1)
-    first = rows(streams.current_tweet_stats(spark, store))
-    streams.tweet_stats_stream(spark, src_root, store, checkpoint, files_per_batch=1)
-    assert rows(streams.current_tweet_stats(spark, store)) == first == rows(ops.tweet_stats(tw))
-    batches = [d for d in os.listdir(store) if d.startswith("batch=")]
-    assert len(batches) >= 4
+    final = []
+    for i in range(0, 8, 2):
+        add_days(spark, tweets, root, "tweets", days[i : i + 2])
+        streams.hourly_hashtags_stream(spark, root, store, checkpoint, files_per_batch=1)
+        closed = rows(streams.current_hourly_hashtags(spark, store, closed_only=True))
+        assert set(final) <= set(closed)
+        assert {r[0] for r in final}.isdisjoint({r[0] for r in set(closed) - set(final)})
+        limit = datetime.datetime.combine(days[i + 1], datetime.time()) - datetime.timedelta(hours=49)
+        assert all(row[0] <= limit for row in closed)
+        final = closed
+        known = tweets.where(F.col("file_date").isin(days[: i + 2]))
+        assert rows(streams.current_hourly_hashtags(spark, store)) == rows(hourly_counts(known))
+    assert final
+    # Only the newest records of open hours are left of each run.
+    assert len(os.listdir(os.path.join(store, "open"))) <= 2 * 4
+
+
+def test_hundred_batches_leave_few_folders(spark, tmp_path):
+    store = CountStore(str(tmp_path / "counts"), "item string, n bigint")
+    for i in range(100):
+        batch = spark.createDataFrame([("all", 1), (f"odd{i % 3}", i)], "item string, n bigint")
+        store.add(batch, i)
+        if i == 62:
+            # A replayed batch, by a store that was opened anew, as after a stop.
+            store = CountStore(store.path, store.schema)
+            store.add(batch, i)
+    assert {r.item: r.n for r in store.read(spark).collect()} == {"all": 100} | {
+        f"odd{k}": sum(i for i in range(100) if i % 3 == k) for k in range(3)
+    }
+    assert len(os.listdir(store.path)) <= 16
+
+
+def test_upserts_write_only_touched_buckets(spark, sf0001, tmp_path):
+    tweets = tables.tweets(spark, sf0001)
+    store = ProfileStore(str(tmp_path / "profiles"))
+    store.upsert(ops.latest_profiles(tweets), 0)
+    users = [r[0] for r in ops.latest_profiles(tweets).select("user_id").orderBy("user_id").limit(10).collect()]
+    newer = tweets.where(F.col("user.id").isin(users)).withColumn("id", F.col("id") + 1)
+    for version in (1, 2, 2, 3):
+        store.upsert(ops.latest_profiles(newer), version)
+    assert len([n for n in os.listdir(f"{store.path}/version=000000003") if n.startswith("bucket=")]) <= 10
+    assert not [n for n in os.listdir(f"{store.path}/version=000000001") if n.startswith("bucket=")]
+    assert rows(store.read(spark)) == rows(ops.latest_profiles(tweets.union(newer)))
+    with pytest.raises(RuntimeError):
+        store.upsert(ops.latest_profiles(newer), 9)
 
 
 def test_exports_round_trip(spark, sf001, tmp_path):
