@@ -31,6 +31,12 @@ PHRASES = {
     "cc by sa": "cc-by-sa",
     "cc0": "cc0",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution sharealike": "cc-by-sa",
     "lesser general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl",
@@ -68,10 +74,18 @@ TOKEN = re.compile(r"\s*([()]|[a-z0-9.\-]+\+?)")
 WORD_TABLE = bytes(int(LOWER[b]) if ALNUM[LOWER[b]] else 32 for b in range(256))
 
 
+def _families(licence: str) -> list[str]:
+    return [name for name in FREEDOM if licence == name or licence.startswith(name + "-")]
+
+
 def freedom(licence: str) -> float:
     """The value of the longest licence family that the identifier begins with."""
-    families = [name for name in FREEDOM if licence == name or licence.startswith(name + "-")]
-    return FREEDOM[max(families, key=len)] if families else UNKNOWN
+    return max(((len(name), FREEDOM[name]) for name in _families(licence)), default=(0, UNKNOWN))[1]
+
+
+def is_identifier(word: str) -> bool:
+    """Whether a word names a licence: of a known family, or one of the text's own."""
+    return word.startswith("licenseref-") or bool(_families(word.rstrip("+")))
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
@@ -137,18 +151,25 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
     words = text.encode().translate(WORD_TABLE).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     places, base, labels, free, tagged = [], set(), set(), [], False
-    for end, phrase in automaton.iter(line):
+    # Words are counted on from the last phrase, longer phrases come before those inside them.
+    counted, before, covered = 0, -1, 0
+    for start, end, phrase in sorted(((end - len(p), end, p) for end, p in automaton.iter(line)), key=lambda x: (x[0], -x[1])):
+        before += line.count(" ", counted, start)
+        counted = start
+        if phrase == TAG:
+            tagged = True
+            continue
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            places.append(before)
             base.add(BASE_PHRASES[phrase])
-        elif phrase == TAG:
-            tagged = True
-        else:
-            labels.add(PHRASES[phrase])
+        if end > covered:
+            covered = end
+            labels.add(BASE_PHRASES.get(phrase) or PHRASES[phrase])
+    free = [freedom(label) for label in labels]
     for licences, value in filter(None, map(evaluate, _tagged_expressions(text) if tagged else ())):
-        labels |= licences
-        free.append(value)
-    free += [freedom(label) for label in base | {x for x in labels if x in PHRASES.values()}]
+        known = set(filter(is_identifier, licences))
+        labels |= known
+        free += [value] * bool(known)
     return (
         len(words),
         len(places),
@@ -168,7 +189,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     ``n_base`` counts the places of the base phrases, ``first_word`` and
     ``last_word`` are the least and largest of them in words from 0.  The
     score says how freely the text may be used: all notices hold together, so
-    the strictest decides, and a text without any has 0.5.  Null texts count
+    the strictest decides, and a text without any has 0.5.  Of phrases inside each
+    other, only the longest adds to the score and to the further labels.  Null texts count
     as empty."""
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     types = [*[pa.int64()] * 4, pa.string(), pa.string(), pa.float64()]

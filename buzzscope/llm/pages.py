@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from buzzscope.llm.words import slices
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    # A quote opens a value only behind "=".  A "<" ends what only looked like a tag.
+    r"<!--.*?(?:-->|$)|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>", re.DOTALL
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
