@@ -25,6 +25,11 @@ WHITE_SPACE_RUN = r"[\t-\r\x1c-\x20\x85\p{Z}]+"
 ANCHOR = r"<a href=[^\n]+>([^\n]+)</a>"
 # A markup tag that sits on one line.
 TAG = r"<[^>\n]*>"
+# The value of a src attribute in an img tag, quotes included; other attributes are
+# read over whole, so that 'src=' inside a value is not taken for one.
+IMAGE_SOURCE = (
+    r"""(?i)<img(?=[\s/])(?:[^>"'\s]+|\s+|"[^"]*"|'[^']*')*?(?<=[\s"'/])src\s*=\s*("[^"]+"|'[^']+'|[^\s"'>]+)"""
+)
 # The first 'day month year' of a feed date, as in 'Mon, 01 Dec 2014 23:30:00 GMT'.
 DAY_MONTH_YEAR = r"(\d{1,2} [A-Za-z]{3} \d{4})"
 
@@ -85,6 +90,13 @@ def strip_tags(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), TAG, "")
 
 
+def image_source(c: Column | str) -> Column:
+    """The first src of an image in HTML text that is not empty, as written, or null."""
+    value = F.regexp_extract(_col(c), IMAGE_SOURCE, 1)
+    quoted = value.startswith('"') | value.startswith("'")
+    return F.nullif(F.when(quoted, F.substring(value, F.lit(2), F.length(value) - 2)).otherwise(value), F.lit(""))
+
+
 def feed_date(c: Column | str) -> Column:
     """The calendar date written in a feed date: the first 'day month year'
     (one- or two-digit day, English month abbreviation in any case, four-digit

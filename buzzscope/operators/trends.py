@@ -1,6 +1,6 @@
 """What spreads, rises and grows: retweeted messages, daily hashtag trends,
-audiences, the words that set collections apart, and tweets that a saved search
-missed."""
+audiences, the words that set collections apart, shared links, and tweets that a
+saved search missed."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from buzzscope.operators.tweets import distinct_records, hashtag_daily_counts
 # A retweet: the author's name and everything after it, line breaks included.
 RETWEET = r"(?s)\ART @([A-Za-z0-9_]+): (.*)\z"
 CUT = "…"
+# A link, up to the next Unicode white space.
+LINK = r"(?i)https?://[^\t-\r\x85\p{Z}]*"
 
 
 def retweeted_messages(tweets: DataFrame) -> DataFrame:
@@ -125,3 +127,26 @@ def missed_search_tweets(tweets: DataFrame, collections: DataFrame) -> DataFrame
     missed = matching.join(stored, ["collection", "id"], "left_anti")
     places = stored.groupBy("id").agg(F.array_sort(F.collect_list("collection")).alias("found_in"))
     return missed.join(places, "id").select("collection", F.col("id").alias("tweet_id"), "found_in")
+
+
+def shared_links(tweets: DataFrame, min_tweets: int = 2) -> DataFrame:
+    """The links in a collection's tweets, with the tweets and accounts that carry
+    them and the first and last time.  Punctuation behind a link is not part of it;
+    links that a retweet cut short are left out."""
+    links = F.transform(
+        F.regexp_extract_all("text", F.lit(LINK), F.lit(0)), lambda link: F.regexp_replace(link, r"[.,:;!?'\")]+\z", "")
+    )
+    rows = tweets.select(
+        "collection", F.explode(F.array_distinct(links)).alias("link"), "id", F.col("user.id").alias("account"), "createdAt"
+    )
+    whole = rows.where(~F.col("link").endswith(CUT) & F.col("link").rlike("(?i)https?://."))
+    return (
+        whole.groupBy("collection", "link")
+        .agg(
+            F.count_distinct("id").alias("tweets"),
+            F.count_distinct("account").alias("accounts"),
+            F.min("createdAt").alias("first_at"),
+            F.max("createdAt").alias("last_at"),
+        )
+        .where(F.col("tweets") >= min_tweets)
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzscope.functions.text import tsv_value
+from buzzscope.operators import collector
 from buzzscope.operators import tweets as ops
 from buzzscope.plans.sql import CLEAN, TWEET_RECORDS_CTE, UPPER, UTC_DAY, stat_items_cte, stats_select
 from buzzscope.sources import tables
@@ -529,3 +530,8 @@ def raw_tweet_stats(spark: SparkSession, root: str, min_occurs: int = 2) -> Data
     JSON lines: valid lines are read with the fixed schema (malformed ones
     are left to the quarantine) and counted like the stored tweets."""
     return ops.tweet_stats(scan_tweet_lines(tables.tweet_json(spark, root)), min_occurs=min_occurs)
+
+
+def collection_health(spark: SparkSession, root: str) -> DataFrame:
+    """What each collected folder's file held per day, and the days without one."""
+    return collector.collection_health(tables.tweet_json(spark, root))
