@@ -22,6 +22,11 @@ Four things keep the join small:
   nearly all of them into one component, and members of one component are
   never paired again.  The last round pairs the documents outside a posting's
   largest component with all others of the posting, so no link is lost.
+* Differences: in the last round, documents of a long posting are not paired with
+  each other.  Each is compared with one hub, the posting's most typical
+  document.  Two documents of which one is unlike the hub can only be alike if
+  they differ from the hub in the same shingles, so they are joined on those,
+  rarest first.  Edited copies of one text seldom share their edits.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -45,6 +50,8 @@ from buzzscope.session import saved
 
 COORDINATES = 64
 DRAWS = 2
+#: Documents of longer postings meet through their differences from a hub.
+LONG_POSTING = 8
 MISS_RATE = 1e-6
 
 
@@ -107,7 +114,15 @@ def near_duplicates(
             components = connected_components(links).select(F.col("node").alias("doc_id"), "component")
             placed = posts.join(components, "doc_id", "left")
             placed = placed.select(*posts.columns, F.coalesce("component", "doc_id").alias("home"))
-        pairs = _drawn_pairs(placed, draw, percent) if draw < DRAWS else _remaining_pairs(placed, percent)
+        if draw < DRAWS:
+            pairs = _drawn_pairs(placed, draw, percent)
+        else:
+            mixed = saved(_mixed_postings(placed), "mixed")
+            differences = _differences(_hubs(mixed), texts, shingle_words, percent, kept_bytes)
+            differences = saved(differences, "differences")
+            links = links.union(differences.where("alike").select(F.least("doc_id", "hub"), F.greatest("doc_id", "hub")))
+            pairs = _remaining_pairs(mixed.where(F.col("n") <= LONG_POSTING), percent)
+            pairs = pairs.union(_pairs_by_differences(differences, percent)).distinct()
         found = _confirmed(_agreeing(pairs, named, least), texts, shingle_words, percent, kept_bytes)
         found = saved(found, "links")
         links = found if links is None else links.union(found)
@@ -208,15 +223,89 @@ def _drawn_pairs(placed: DataFrame, draw: int, percent: int) -> DataFrame:
     return _pairs(drawn.select("post", "one.*"), placed, percent)
 
 
-def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """Every document outside its posting's largest component with all
-    documents of the posting that are in other components."""
+def _mixed_postings(placed: DataFrame) -> DataFrame:
+    """The postings whose documents are in several components, with their length n
+    and ``largest``, the component with most of them."""
     counts = placed.groupBy("post", "home").agg(F.count(F.lit(1)).alias("n"))
     mixed = counts.groupBy("post").agg(
-        F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("homes")
+        F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("homes"), F.sum("n").alias("n")
     )
-    outside = placed.join(mixed.where("homes > 1"), "post").where("home <> largest")
-    return _pairs(outside, placed, percent)
+    return placed.join(mixed.where("homes > 1").drop("homes"), "post")
+
+
+def _remaining_pairs(mixed: DataFrame, percent: int) -> DataFrame:
+    """Every document outside its posting's largest component with all
+    documents of the posting that are in other components."""
+    return _pairs(mixed.where("home <> largest"), mixed.drop("n", "largest"), percent)
+
+
+def _hubs(mixed: DataFrame) -> DataFrame:
+    """(doc_id, hub, home): every document of a long posting with the posting's hub,
+    the one whose postings are longest in sum."""
+    long = mixed.where(F.col("n") > LONG_POSTING)
+    weights = long.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    hubs = long.join(weights, "doc_id").groupBy("post")
+    hubs = hubs.agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("hub"))
+    return long.join(hubs, "post").where("doc_id <> hub").select("doc_id", "hub", "home").distinct()
+
+
+def _differences(members: DataFrame, texts: DataFrame, size: int, percent: int, kept: np.ndarray) -> DataFrame:
+    """``members`` with n_shingles, the shingles that only one of document and hub has,
+    and whether the two are alike."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                hubs = part.column("hub_text").dictionary_encode()
+                hub_sets, at = shingle_sets(hubs.dictionary, size, kept), hubs.indices.to_numpy()
+                sets = shingle_sets(part.column("text"), size, kept)
+                only = [np.setxor1d(own, hub_sets[i], assume_unique=True) for own, i in zip(sets, at, strict=True)]
+                total = np.array([len(own) + len(hub_sets[i]) for own, i in zip(sets, at, strict=True)])
+                apart = np.array([len(one) for one in only])
+                columns = [part.column(name) for name in ("doc_id", "hub", "home")]
+                columns += [pa.array([len(own) for own in sets], pa.int64())]
+                columns += [pa.array([one.view(np.int64) for one in only], pa.list_(pa.int64()))]
+                columns += [pa.array(_near_enough(apart, total, percent))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "hub", "home", "n_shingles", "only", "alike"])
+
+    hub_texts = texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text"))
+    both = members.join(texts, "doc_id").join(hub_texts, "hub").select("doc_id", "hub", "home", "text", "hub_text")
+    schema = "doc_id bigint, hub bigint, home bigint, n_shingles bigint, only array<bigint>, alike boolean"
+    return both.mapInArrow(compare, schema)
+
+
+def _near_enough(apart, total, percent: int):
+    """Whether two sets with ``total`` members in sum, ``apart`` of them in one set only,
+    reach the similarity: 100 * intersection >= percent * union, solved for ``apart``."""
+    return apart * (100 + percent) <= total * (100 - percent)
+
+
+def _pairs_by_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) under one hub, at least one of them unlike the hub, that can still
+    share enough of their differences from it.
+
+    Differences are ordered by how many documents have them, rarest first.  What two
+    documents share behind their first common one is bounded by what follows it in
+    either."""
+    differences = differences.withColumn("d", F.size("only"))
+    each = differences.select("hub", "doc_id", "home", "n_shingles", "alike", "d", F.explode("only").alias("shingle"))
+    common = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    of_one = Window.partitionBy("hub", "doc_id")
+    # How many differences follow this one; those that nobody else has come before all.
+    follow = F.row_number().over(of_one.orderBy(F.desc("n"), F.desc("shingle"))) - 1
+    shared = each.join(common, ["hub", "shingle"]).withColumn("follow", follow)
+    # Two alike sets differ in at most n_shingles * (100 - percent) / percent shingles: the
+    # rest of d must be shared.
+    spare = F.col("d") * percent - F.col("n_shingles") * (100 - percent)
+    shared = shared.where((F.col("follow") + 1) * percent >= spare)
+    left = shared.where("not alike").drop("alike")
+    left = left.withColumnsRenamed({name: f"left_{name}" for name in left.columns})
+    most = 1 + F.least("left_follow", "follow")
+    apart = F.col("left_d") + F.col("d") - 2 * most
+    possible = _near_enough(apart, F.col("left_n_shingles") + F.col("n_shingles"), percent)
+    same = (F.col("left_hub") == F.col("hub")) & (F.col("left_shingle") == F.col("shingle"))
+    met = left.join(shared, same & (F.col("left_home") != F.col("home")) & possible)
+    return met.select(F.least("left_doc_id", "doc_id").alias("a"), F.greatest("left_doc_id", "doc_id").alias("b"))
 
 
 def _agreeing(pairs: DataFrame, named: DataFrame, least: int) -> DataFrame:
