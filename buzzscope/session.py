@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -94,6 +95,22 @@ def stored(frame: DataFrame, name: str) -> Iterator[DataFrame]:
         delete_own(spark, path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """For jobs of many steps that each store their result: within the block, shuffle
+    files go as soon as the query that wrote them ends, not with the next garbage
+    collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote in this run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
