@@ -1,36 +1,51 @@
-"""Katz backoff scores of texts under a word bigram model.
-
-Training texts give counts of words and of word pairs.  Low counts are reduced
-by Good-Turing discounts; what that frees goes to the words that were never
-seen after a history, in proportion to their own probability and with a weight
-that makes every history's distribution sum to one.  All words unknown to
-training are one outcome.
-
-The model is two tables, one row per word and one per pair.  A text is scored
-without looking up each token by itself.  Were all its pairs unknown, its log
-probability would be a sum over its words of what they weigh as history and as
-next word.  Known pairs then correct that sum.  Both are plain joins and sums,
-so neither the model nor a text has to fit in one task's memory.
+"""Katz backoff scores of texts under a word trigram model.
+
+Training texts give counts of word sequences of one to ``order`` words.  Low
+counts are reduced by Good-Turing discounts; what that frees goes to the words
+that were never seen after a history, in proportion to their probability after
+the history without its first word, and with a weight that makes every
+history's distribution sum to one.  All words unknown to training are one
+outcome.  A token is scored by the longest known sequence that it ends, and by
+the weights of the longer histories that do not know it.
+
+The model lives in tables partitioned by slices of text and by buckets of
+sequence hashes.  Each slice sends every bucket one sorted list of its distinct
+sequences, and the bucket answers with their counts over all slices, in the
+same order.  So a sequence costs a few bytes per slice that has it, however
+often it occurs, and neither a frequent word nor a frequent history gathers
+rows in one task.  Weights need sums over what follows a history: of all slices
+that have a sequence, one is its owner and adds it to that sum.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzscope.llm.words import SOLID, slices, words
-from buzzscope.session import saved
+from buzzscope.llm.words import SOLID, WORD_STEP, mixed, slices, words
+from buzzscope.session import delete_own, new_run_dir, saved, shuffles_released, stored
 
-START, END = 1, 2
+START, END = np.uint64(1), np.uint64(2)
+ORDER = 3
 #: Counts above this are trusted and not discounted.
 DISCOUNTED = 5
 SLICE_BYTES = 8 << 20
+#: About how many sequences a bucket is sent.
+BUCKET_SIZE = 1 << 20
+
+SLICE = "slice bigint, doc_id array<bigint>, learned array<boolean>, n bigint, ends binary, words binary, places binary"
+REQUEST = "slice bigint, bucket bigint, keys binary, columns array<binary>"
+ANSWER = "slice bigint, bucket bigint, columns array<binary>, totals array<bigint>"
+SCORES = (
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -38,164 +53,298 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, history, word) of every token of a column, the end included."""
-    found = words(texts, SOLID)
-    n = len(texts)
-    following = np.insert(found.hashes.view(np.int64), found.first[1:], END)
-    ends = found.first[1:] + np.arange(n)
-    history = np.roll(following, 1)
-    history[np.append(0, ends[:-1] + 1)] = START
-    return np.repeat(np.arange(n), np.diff(found.first) + 1), history, following
+def _packed(values: np.ndarray) -> bytes:
+    """``values`` compressed with the bytes of equal significance side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows of ``columns`` and how often each occurs."""
-    order = np.lexsort(columns)
-    rows = [column[order] for column in columns]
-    fresh = np.append(True, np.any([row[1:] != row[:-1] for row in rows], axis=0))
-    first = np.flatnonzero(fresh)
-    return *[row[first] for row in rows], np.diff(np.append(first, len(order)))
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
 
 
-def _emitted(rows: DataFrame, names: str, count) -> DataFrame:
-    """The columns that ``count`` makes of (text keys, tokens) of each slice."""
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, limit=SLICE_BYTES):
-                columns = count(part.column("key").to_numpy(), *_tokens(part.column("text")))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names.split())
 
-    return rows.select("key", "text").mapInArrow(emit, ", ".join(f"{name} bigint" for name in names.split()))
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _records(rows: list[dict], schema: str) -> pa.RecordBatch:
+    kinds = {"bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64()}
+    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema([(name, kinds[kind]) for name, kind in fields]))
+
 
+def _sliced(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows`` (doc_id, learned, text) as slices of numbered words, each
+    text with an end."""
 
-def discounts(counts_of_counts: dict[int, int]) -> list[float]:
-    """Good-Turing factors for the counts 1 to ``DISCOUNTED``.  Where
-    the counts of counts are too irregular for them, which small or much
-    copied corpora cause, an absolute discount takes their place."""
-    n = [0, *[counts_of_counts.get(c, 0) for c in range(1, DISCOUNTED + 2)]]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch, limit=SLICE_BYTES):
+                found = words(part.column("text"), SOLID)
+                tokens = np.insert(found.hashes, found.first[1:], END)
+                distinct, places = np.unique(tokens, return_inverse=True)
+                row = {
+                    "slice": number,
+                    "doc_id": part.column("doc_id").to_pylist(),
+                    "learned": part.column("learned").to_pylist(),
+                    "n": len(tokens),
+                    "ends": _packed(found.first[1:] + np.arange(1, part.num_rows + 1)),
+                    "words": _packed_keys(distinct),
+                    "places": _packed(places.astype(np.int32)),
+                }
+                number += 1
+                yield _records([row], SLICE)
+
+    return rows.select("doc_id", "learned", "text").mapInArrow(encode, SLICE)
+
+
+def discounts(counts_of_counts: list[int]) -> tuple[list[float], bool]:
+    """Good-Turing factors for the counts 1 to ``DISCOUNTED``, from how many sequences
+    occur once, twice and so on, and whether they are Good-Turing's.  Where those
+    numbers are too irregular, which small or much copied corpora cause, an absolute
+    discount takes their place."""
+    n = [0, *counts_of_counts]
     wanted = range(1, DISCOUNTED + 1)
     if all(n[1:]):
         common = (DISCOUNTED + 1) * n[-1] / n[1]
         factors = [((c + 1) * n[c + 1] / (c * n[c]) - common) / (1 - common) if common != 1 else 0 for c in wanted]
         if all(0 < factor < 1 for factor in factors):
-            return factors
+            return factors, True
     absolute = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
-    return [(c - absolute) / c for c in wanted]
-
-
-def _discounted(count: Column, factors: list[float]) -> Column:
-    table = F.array(*[F.lit(float(factor)) for factor in factors])
-    return count * F.when(count <= DISCOUNTED, F.get(table, (count - 1).cast("int"))).otherwise(1.0)
+    return [(c - absolute) / c for c in wanted], False
 
 
 @dataclass
-class KatzModel:
-    """``words``: word, n, log_p (as next word), log_weight (as history).
-    ``pairs``: history, word and what it adds to the sum over words when it is known.
-    ``log_unknown``: the log probability of an unknown word."""
-
-    words: DataFrame
-    pairs: DataFrame
-    tokens: int
-    vocabulary: int
-    log_unknown: float
-
-
-def _counts_of_counts(counts: DataFrame) -> dict[int, int]:
-    low = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count()
-    return {row["n"]: row["count"] for row in low.collect()}
-
-
-def train(rows: DataFrame) -> KatzModel:
-    """Learn from ``rows`` (key, text)."""
-    word_rows = _emitted(rows, "word n", lambda keys, text, history, word: _counted(word))
-    counts = saved(word_rows.groupBy("word").agg(F.sum("n").alias("n")), "katz-words")
-    total, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    factors = discounts(_counts_of_counts(counts))
-    discounted = _discounted(F.col("n"), factors)
-    mass = counts.agg(F.sum(discounted)).first()[0] or 0.0
-    unknown = max(1 - mass / max(total, 1), 1 / (total + vocabulary + 1))
-    known = counts.withColumn("p", discounted * F.lit((1 - unknown) / max(mass, 1.0)))
-
-    pair_rows = _emitted(rows, "history word n", lambda keys, text, history, word: _counted(history, word))
-    pairs = pair_rows.groupBy("history", "word").agg(F.sum("n").alias("n"))
-    pairs = saved(pairs, "katz-pairs")
-    pair_factors = discounts(_counts_of_counts(pairs))
-    documents = counts.where(F.col("word") == END).select(F.lit(START).cast("bigint").alias("history"), "n")
-    histories = counts.select(F.col("word").alias("history"), "n").union(documents)
-    seen = (
-        pairs.join(known.select("word", "p"), "word")
-        .join(histories.withColumnRenamed("n", "n_history"), "history")
-        .withColumn("reduced", _discounted(F.col("n"), pair_factors))
-    )
-    weights = seen.groupBy("history").agg(
-        F.sum("reduced").alias("reduced"), F.sum("p").alias("covered"), F.first("n_history").alias("n_history")
-    )
+class Level:
+    """What is known of all sequences of one length: their number in training, how many
+    are distinct, and the discounts of low counts."""
+
+    total: int
+    distinct: int
+    factors: list[float]
+    good_turing: bool
+    counts_of_counts: list[int]
+
+    def reduced(self, n: np.ndarray) -> np.ndarray:
+        return n * np.array([0.0, *self.factors, 1.0])[np.minimum(n, DISCOUNTED + 1)]
+
+    def kept(self) -> float:
+        """The sum of all reduced counts."""
+        freed = [n * c * (1 - factor) for c, (n, factor) in enumerate(zip(self.counts_of_counts, self.factors, strict=False), 1)]
+        return self.total - sum(freed)
+
+    def unknown(self) -> float:
+        """The probability of all unknown words together, for sequences of one word."""
+        return max(1 - self.kept() / max(self.total, 1), 1 / (self.total + self.distinct + 1))
+
+
+class _Slice:
+    """The tokens of one slice, with all that buckets have answered about them."""
+
+    def __init__(self, row: dict):
+        self.row = row
+        self.ends = _unpacked(row["ends"], np.int64)
+        self.starts = np.append(0, self.ends[:-1])
+        self.tokens = _unpacked_keys(row["words"])[_unpacked(row["places"], np.int32)]
+        self.learned = np.repeat(np.array(row["learned"], dtype=bool), self.ends - self.starts)
+
+    def sequences(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the keys of the history before it and of the sequence of
+        ``order`` words that it ends."""
+        history, found = np.zeros_like(self.tokens), self.tokens
+        for _ in range(order - 1):
+            history = np.roll(found, 1)
+            history[self.starts] = START
+            found = mixed(history * WORD_STEP + self.tokens)
+        return history, found
+
+    def answer(self, name: str, column: int, kind: type) -> np.ndarray:
+        parts = sorted(self.row[name], key=lambda part: part["bucket"])
+        return np.concatenate([_unpacked(part["columns"][column], kind) for part in parts])
+
+    def log_p(self, levels: list[Level]) -> np.ndarray:
+        """The log10 probability of each token under sequences of up to ``len(levels)`` words."""
+        first = levels[0]
+        scale = (1 - first.unknown()) / max(first.kept(), 1e-300)
+        for order, level in enumerate(levels, 1):
+            history, found = self.sequences(order)
+            n = self.answer(f"counts_{order}", 0, np.int64)[np.unique(found, return_inverse=True)[1]]
+            known = level.reduced(np.maximum(n, 1))
+            if order == 1:
+                out = np.where(n > 0, np.log10(known * scale), np.log10(first.unknown()))
+            else:
+                of = np.unique(history, return_inverse=True)[1]
+                out_of = self.answer(f"weights_{order}", 0, np.int64)[of]
+                weight = self.answer(f"weights_{order}", 1, np.float64)[of]
+                out = np.where(n > 0, np.log10(known / np.maximum(out_of, 1)), out + weight)
+        return out
+
+
+def _each(state: DataFrame, make: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                for row in make(_Slice(batch.slice(i, 1).to_pylist()[0])):
+                    yield _records(row if isinstance(row, list) else [row], schema)
+
+    return state.mapInArrow(run, schema)
+
+
+def _requests(part: _Slice, keys: np.ndarray, columns: list[np.ndarray], bits: int) -> Iterator[dict]:
+    """One row for each bucket that has some of the sorted ``keys``."""
+    buckets = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+    for a, b in zip(edges, np.append(edges[1:], len(keys)), strict=True):
+        packed = [_packed(column[a:b]) for column in columns]
+        yield {"slice": part.row["slice"], "bucket": int(buckets[a]), "keys": _packed_keys(keys[a:b]), "columns": packed}
+
+
+def _received(table: pa.Table, kinds: list[type]) -> tuple[list[dict], np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A bucket's requests by slice, where each begins, the number of each key's
+    sequence, and the columns sent."""
+    rows = sorted(table.to_pylist(), key=lambda row: row["slice"])
+    lists = [_unpacked_keys(row["keys"]) for row in rows]
+    places = np.unique(np.concatenate(lists), return_inverse=True)[1]
+    columns = [np.concatenate([_unpacked(row["columns"][i], kind) for row in rows]) for i, kind in enumerate(kinds)]
+    return rows, np.cumsum([0, *map(len, lists)]), places, columns
+
+
+def _answers(rows: list[dict], edges: np.ndarray, columns: list[np.ndarray], totals: list[int]) -> pa.Table:
+    found = [
+        {
+            "slice": row["slice"],
+            "bucket": row["bucket"],
+            "columns": [_packed(column[a:b]) for column in columns],
+            "totals": totals if a == 0 else None,
+        }
+        for row, a, b in zip(rows, edges[:-1], edges[1:], strict=True)
+    ]
+    return pa.Table.from_batches([_records(found, ANSWER)])
+
+
+def _count_requests(order: int, bits: int) -> Callable[[_Slice], Iterator[dict]]:
+    def make(part: _Slice) -> Iterator[dict]:
+        keys, at = np.unique(part.sequences(order)[1], return_inverse=True)
+        learned = np.bincount(at[part.learned], minlength=len(keys))
+        yield from _requests(part, keys, [learned], bits)
+
+    return make
+
+
+def _counts(table: pa.Table) -> pa.Table:
+    """Each sequence's count over all slices, and whether the slice is its owner."""
+    rows, edges, places, (learned,) = _received(table, [np.int64])
+    n = np.bincount(places, weights=learned).astype(np.int64)
+    having = np.flatnonzero(learned)
+    own = np.zeros(len(places), dtype=np.uint8)
+    own[having[np.unique(places[having], return_index=True)[1]]] = 1
+    low = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
+    return _answers(rows, edges, [n[places], own], [int(n.sum()), int((n > 0).sum()), *low.tolist()])
+
+
+def _weight_requests(order: int, levels: list[Level], bits: int) -> Callable[[_Slice], Iterator[dict]]:
+    def make(part: _Slice) -> Iterator[dict]:
+        history, found = part.sequences(order)
+        _, example, at = np.unique(found, return_index=True, return_inverse=True)
+        n, own = part.answer(f"counts_{order}", 0, np.int64), part.answer(f"counts_{order}", 1, np.uint8) > 0
+        keys, of = np.unique(history, return_inverse=True)
+        owned = example[own]
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(of[owned], weights=values, minlength=len(keys))
+
+        followed = summed(n[own]).astype(np.int64)
+        reduced = summed(levels[-1].reduced(n[own]))
+        covered = summed(10 ** part.log_p(levels[:-1])[owned])
+        wanted = np.bincount(of[n[at] == 0], minlength=len(keys)) > 0
+        yield from _requests(part, keys, [followed, reduced, covered, wanted], bits)
+
+    return make
+
+
+def _weights(table: pa.Table) -> pa.Table:
+    """What each history's reduced counts are divided by, and the log10 weight of what it
+    never saw, for slices that need it."""
+    rows, edges, places, columns = _received(table, [np.int64, np.float64, np.float64, np.bool_])
+    followed, reduced, covered = (np.bincount(places, weights=column) for column in columns[:3])
     # A history whose counts are all above the discounted ones would leave nothing for new words.
-    out_of = F.col("n_history") + F.when(F.col("reduced") >= F.col("n_history"), 1).otherwise(0)
-    weights = weights.select("history", "covered", "reduced", out_of.alias("out_of")).select(
-        "history", "out_of", F.log10((1 - F.col("reduced") / F.col("out_of")) / (1 - F.col("covered"))).alias("log_weight")
-    )
-    table = (
-        known.select("word", "n", F.log10("p").alias("log_p"))
-        .union(documents.select("history", F.lit(0).cast("bigint"), F.lit(0.0)))
-        .join(weights.select(F.col("history").alias("word"), "log_weight"), "word", "left")
-        .select("word", "n", "log_p", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"))
-    )
-    added = seen.join(weights.select("history", "out_of", "log_weight"), "history").select(
-        "history", "word", (F.log10(F.col("reduced") / F.col("out_of") / F.col("p")) - F.col("log_weight")).alias("added")
-    )
-    return KatzModel(saved(table, "katz-model"), saved(added, "katz-model"), total, vocabulary, float(np.log10(unknown)))
-
-
-def score_documents(documents: DataFrame) -> DataFrame:
+    out_of = followed + ((followed > 0) & (reduced >= followed))
+    weight = np.log10((1 - reduced / np.maximum(out_of, 1)) / (1 - covered))
+    return _answers(rows, edges, [out_of.astype(np.int64)[places], np.where(columns[3], weight[places], 0.0)], [])
+
+
+def _scores(levels: list[Level]) -> Callable[[_Slice], Iterator[list[dict]]]:
+    total, distinct = levels[0].total, levels[0].distinct
+
+    def make(part: _Slice) -> Iterator[list[dict]]:
+        n = part.answer("counts_1", 0, np.int64)[np.unique(part.tokens, return_inverse=True)[1]]
+        base = np.log10((n + 1) / (total + distinct + 1))
+        sums = [np.add.reduceat(column, part.starts).tolist() for column in ((n > 0).astype(np.int64), base, part.log_p(levels))]
+        lengths = (part.ends - part.starts).tolist()
+        names = [field.split()[0] for field in SCORES.split(", ")]
+        known = zip(part.row["doc_id"], part.row["learned"], lengths, *sums, strict=True)
+        yield [
+            dict(zip(names, (doc_id, not learned, length, n_known, total, base_score, score), strict=True))
+            for doc_id, learned, length, n_known, base_score, score in known
+        ]
+
+    return make
+
+
+def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
+    """Learn from the ``rows`` (doc_id, learned, text) that are marked as learned and
+    score all of them.  Returns the scores and what was found for each length of
+    sequences."""
+    spark = rows.sparkSession
+    with shuffles_released(spark):
+        path = new_run_dir(spark, "katz-slices")
+        _sliced(rows).write.parquet(path)
+        state = spark.read.parquet(path)
+        tokens = state.agg(F.sum("n")).first()[0] or 0
+        bits = max(1, (tokens // BUCKET_SIZE).bit_length())
+        levels: list[Level] = []
+
+        def ask(name: str, make: Callable[[_Slice], Iterator[dict]], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
+            nonlocal path, state
+            with stored(_each(state, make, REQUEST).groupBy("bucket").applyInArrow(answer, ANSWER), name) as answers:
+                totals = answers.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+                by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
+                earlier, path = path, new_run_dir(spark, "katz-slices")
+                state.join(by_slice, "slice").write.parquet(path)
+            state = spark.read.parquet(path)
+            delete_own(spark, earlier)
+            return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
+
+        for k in range(1, order + 1):
+            total, distinct, *low = ask(f"counts_{k}", _count_requests(k, bits), _counts) or [0] * (DISCOUNTED + 3)
+            levels.append(Level(total, distinct, *discounts(low), low))
+            if k > 1:
+                ask(f"weights_{k}", _weight_requests(k, levels, bits), _weights)
+        scores = saved(_each(state, _scores(levels), SCORES), "katz-scores")
+        delete_own(spark, path)
+    return scores, levels
+
+
+def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
     """Train on the documents that are not held out and score every row of
     ``documents`` (doc_id, text; further columns are ignored).
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (by
-    word counts plus one alone) and score, the log10 probability of the text.
+    word counts plus one alone), score, the log10 probability of the text, and
+    good_turing: whether the discounts of all lengths are Good-Turing's.
     Null and wordless texts have the end as their only token.  Rows without
     doc_id belong to training."""
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    rows = rows.withColumn("held_out", held_out(F.col("doc_id")))
-    model = train(rows.where(~F.col("held_out")))
-
-    def in_words(keys, text, history, word):
-        text, word = np.append(text, np.arange(len(keys))), np.append(word, np.full(len(keys), START))
-        text, word, n = _counted(text, word)
-        return keys[text], word, n
-
-    def in_pairs(keys, text, history, word):
-        text, history, word, n = _counted(text, history, word)
-        return keys[text], history, word, n
-
-    used = _emitted(rows, "key word times", in_words).join(model.words, "word", "left")
-    times, is_word = F.col("times"), F.col("word") != START
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + model.vocabulary + 1)))
-    log_p = F.when(is_word, F.coalesce("log_p", F.lit(model.log_unknown))).otherwise(0.0)
-    sums = used.groupBy("key").agg(
-        F.sum(F.when(~is_word, times)).alias("copies"),
-        F.sum(F.when(is_word, times)).alias("n_tokens"),
-        F.sum(F.when(is_word & (F.col("n") > 0), times).otherwise(0)).alias("n_known"),
-        F.sum(F.when(is_word, times * base)).alias("base_score"),
-        F.sum(times * (log_p + F.coalesce("log_weight", F.lit(0.0)))).alias("backed_off"),
-    )
-    met = _emitted(rows, "key history word times", in_pairs).join(model.pairs, ["history", "word"])
-    corrections = met.groupBy("key").agg(F.sum(times * F.col("added")).alias("added"))
-    found = rows.select("doc_id", "held_out", "key").join(sums, "key").join(corrections, "key", "left")
-    copies = F.col("copies")
-    return found.select(
-        "doc_id",
-        "held_out",
-        (F.col("n_tokens") / copies).cast("bigint").alias("n_tokens"),
-        (F.col("n_known") / copies).cast("bigint").alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") / copies).alias("base_score"),
-        ((F.col("backed_off") + F.coalesce("added", F.lit(0.0))) / copies).alias("score"),
-    )
+    scores, levels = score(documents.select("doc_id", (~held_out(F.col("doc_id"))).alias("learned"), text.alias("text")), order)
+    return scores.withColumn("good_turing", F.lit(all(level.good_turing for level in levels)))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ ALNUM = _kept([range(0x00, 0x30), range(0x3A, 0x61), range(0x7B, 0x80)])
 SOLID = _kept([range(0x09, 0x0E), range(0x20, 0x21)])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values: every input bit reaches every
     output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -41,7 +41,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 BYTE_STEP = np.uint64(0x2545F4914F6CDD1D)
 WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -117,7 +117,7 @@ def words(column: pa.Array, kept: np.ndarray = ALNUM) -> Words:
     lengths = np.diff(np.append(heads, len(places)))
     within = np.arange(len(places)) - np.repeat(heads, lengths)
     terms = BYTE_VALUES[text[places]] * _powers(BYTE_STEP, int(lengths.max()))[within]
-    hashes = _mixed(np.add.reduceat(terms, heads))
+    hashes = mixed(np.add.reduceat(terms, heads))
     return Words(text, start, start + lengths, hashes, np.searchsorted(start, offsets))
 
 
@@ -136,7 +136,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     whole = left >= size
     whole[found.first[:-1][short]] = True
     at = np.flatnonzero(whole)
-    return _mixed(sums[at] + np.minimum(left[at], size).astype(np.uint64)), at
+    return mixed(sums[at] + np.minimum(left[at], size).astype(np.uint64)), at
 
 
 def distinct(hashes: np.ndarray) -> np.ndarray:
