@@ -14,7 +14,9 @@ sequences, and the bucket answers with their counts over all slices, in the
 same order.  So a sequence costs a few bytes per slice that has it, however
 often it occurs, and neither a frequent word nor a frequent history gathers
 rows in one task.  Weights need sums over what follows a history: of all slices
-that have a sequence, one is its owner and adds it to that sum.
+that have a sequence, one is its owner and adds it to that sum.  Texts learned
+from only hold known sequences, so only histories that other texts have too need
+a weight.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from buzzscope.session import delete_own, new_run_dir, saved, shuffles_released,
 
 START, END = np.uint64(1), np.uint64(2)
 ORDER = 3
+#: Marks of a sequence: this slice is its owner; a text not learned from has it.
+OWN, MET = 1, 2
 #: Counts above this are trusted and not discounted.
 DISCOUNTED = 5
 SLICE_BYTES = 8 << 20
@@ -90,7 +94,7 @@ def _sliced(rows: DataFrame) -> DataFrame:
             for part in slices(batch, limit=SLICE_BYTES):
                 found = words(part.column("text"), SOLID)
                 tokens = np.insert(found.hashes, found.first[1:], END)
-                distinct, places = np.unique(tokens, return_inverse=True)
+                distinct, places = _numbered(tokens)
                 row = {
                     "slice": number,
                     "doc_id": part.column("doc_id").to_pylist(),
@@ -98,7 +102,7 @@ def _sliced(rows: DataFrame) -> DataFrame:
                     "n": len(tokens),
                     "ends": _packed(found.first[1:] + np.arange(1, part.num_rows + 1)),
                     "words": _packed_keys(distinct),
-                    "places": _packed(places.astype(np.int32)),
+                    "places": _packed(places),
                 }
                 number += 1
                 yield _records([row], SLICE)
@@ -125,13 +129,14 @@ def discounts(counts_of_counts: list[int]) -> tuple[list[float], bool]:
 @dataclass
 class Level:
     """What is known of all sequences of one length: their number in training, how many
-    are distinct, and the discounts of low counts."""
+    are distinct, the discounts of low counts, and the number of texts."""
 
     total: int
     distinct: int
     factors: list[float]
     good_turing: bool
     counts_of_counts: list[int]
+    texts: int
 
     def reduced(self, n: np.ndarray) -> np.ndarray:
         return n * np.array([0.0, *self.factors, 1.0])[np.minimum(n, DISCOUNTED + 1)]
@@ -146,6 +151,16 @@ class Level:
         return max(1 - self.kept() / max(self.total, 1), 1 / (self.total + self.distinct + 1))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and the place of each key among them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    places = np.empty(len(keys), dtype=np.int32)
+    places[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    return keys[fresh], places
+
+
 class _Slice:
     """The tokens of one slice, with all that buckets have answered about them."""
 
@@ -153,38 +168,62 @@ class _Slice:
         self.row = row
         self.ends = _unpacked(row["ends"], np.int64)
         self.starts = np.append(0, self.ends[:-1])
-        self.tokens = _unpacked_keys(row["words"])[_unpacked(row["places"], np.int32)]
+        self.words, self.places = _unpacked_keys(row["words"]), _unpacked(row["places"], np.int32)
+        self.tokens = self.words[self.places]
         self.learned = np.repeat(np.array(row["learned"], dtype=bool), self.ends - self.starts)
+        self.numbered = {1: (self.words, self.places)}
+
+    def history(self, order: int) -> np.ndarray:
+        """For each token, the key of the ``order`` - 1 words before it."""
+        found = self.tokens
+        for k in range(2, order + 1):
+            history = self.after(found, START)
+            if k < order:
+                found = mixed(history * WORD_STEP + self.tokens)
+        return history
+
+    def after(self, values: np.ndarray, at_start) -> np.ndarray:
+        """For each token, the value of the token before it in its text."""
+        values = np.roll(values, 1)
+        values[self.starts] = at_start
+        return values
 
     def sequences(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the keys of the history before it and of the sequence of
-        ``order`` words that it ends."""
-        history, found = np.zeros_like(self.tokens), self.tokens
-        for _ in range(order - 1):
-            history = np.roll(found, 1)
-            history[self.starts] = START
-            found = mixed(history * WORD_STEP + self.tokens)
-        return history, found
+        """The sorted keys of all sequences of ``order`` words, and for each token the
+        place of the one that it ends."""
+        if order not in self.numbered:
+            self.numbered[order] = _numbered(mixed(self.history(order) * WORD_STEP + self.tokens))
+        return self.numbered[order]
 
     def answer(self, name: str, column: int, kind: type) -> np.ndarray:
         parts = sorted(self.row[name], key=lambda part: part["bucket"])
         return np.concatenate([_unpacked(part["columns"][column], kind) for part in parts])
 
+    def followed(self, order: int, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, how often training has its history, and whether that history's
+        weight was asked for: where texts not learned from have it, or where all that
+        follows it may be too frequent for a discount."""
+        places = self.sequences(order - 1)[1]
+        n = self.after(self.answer(f"counts_{order - 1}", 0, np.int64)[places], levels[0].texts)
+        met = self.after((self.answer(f"counts_{order - 1}", 1, np.uint8) & MET)[places], MET)
+        return n, (n > DISCOUNTED) | ((n > 0) & (met > 0))
+
     def log_p(self, levels: list[Level]) -> np.ndarray:
         """The log10 probability of each token under sequences of up to ``len(levels)`` words."""
         first = levels[0]
         scale = (1 - first.unknown()) / max(first.kept(), 1e-300)
         for order, level in enumerate(levels, 1):
-            history, found = self.sequences(order)
-            n = self.answer(f"counts_{order}", 0, np.int64)[np.unique(found, return_inverse=True)[1]]
+            n = self.answer(f"counts_{order}", 0, np.int64)[self.sequences(order)[1]]
             known = level.reduced(np.maximum(n, 1))
             if order == 1:
                 out = np.where(n > 0, np.log10(known * scale), np.log10(first.unknown()))
-            else:
-                of = np.unique(history, return_inverse=True)[1]
-                out_of = self.answer(f"weights_{order}", 0, np.int64)[of]
-                weight = self.answer(f"weights_{order}", 1, np.float64)[of]
-                out = np.where(n > 0, np.log10(known / np.maximum(out_of, 1)), out + weight)
+                continue
+            out_of, asked = self.followed(order, levels)
+            if asked.any():
+                of = _numbered(self.history(order)[asked])[1]
+                out_of[asked] += self.answer(f"weights_{order}", 0, np.uint8)[of]
+                out[asked] += np.where(n[asked] > 0, 0.0, self.answer(f"weights_{order}", 1, np.float64)[of])
+            out = np.where(n > 0, np.log10(known / np.maximum(out_of, 1)), out)
         return out
 
 
@@ -212,7 +251,7 @@ def _received(table: pa.Table, kinds: list[type]) -> tuple[list[dict], np.ndarra
     sequence, and the columns sent."""
     rows = sorted(table.to_pylist(), key=lambda row: row["slice"])
     lists = [_unpacked_keys(row["keys"]) for row in rows]
-    places = np.unique(np.concatenate(lists), return_inverse=True)[1]
+    places = _numbered(np.concatenate(lists))[1]
     columns = [np.concatenate([_unpacked(row["columns"][i], kind) for row in rows]) for i, kind in enumerate(kinds)]
     return rows, np.cumsum([0, *map(len, lists)]), places, columns
 
@@ -232,60 +271,65 @@ def _answers(rows: list[dict], edges: np.ndarray, columns: list[np.ndarray], tot
 
 def _count_requests(order: int, bits: int) -> Callable[[_Slice], Iterator[dict]]:
     def make(part: _Slice) -> Iterator[dict]:
-        keys, at = np.unique(part.sequences(order)[1], return_inverse=True)
-        learned = np.bincount(at[part.learned], minlength=len(keys))
-        yield from _requests(part, keys, [learned], bits)
+        keys, at = part.sequences(order)
+        learned = np.bincount(at[part.learned], minlength=len(keys)).astype(np.int32)
+        met = np.zeros(len(keys), dtype=np.uint8)
+        met[at[~part.learned]] = MET
+        yield from _requests(part, keys, [learned, met], bits)
 
     return make
 
 
 def _counts(table: pa.Table) -> pa.Table:
-    """Each sequence's count over all slices, and whether the slice is its owner."""
-    rows, edges, places, (learned,) = _received(table, [np.int64])
+    """Each sequence's count over all slices, and its marks."""
+    rows, edges, places, (learned, met) = _received(table, [np.int32, np.uint8])
     n = np.bincount(places, weights=learned).astype(np.int64)
+    marks = np.where(np.bincount(places, weights=met) > 0, MET, 0).astype(np.uint8)[places]
     having = np.flatnonzero(learned)
-    own = np.zeros(len(places), dtype=np.uint8)
-    own[having[np.unique(places[having], return_index=True)[1]]] = 1
+    owner = np.zeros(len(n), dtype=np.int64)
+    owner[places[having]] = having
+    marks[owner[n > 0]] |= OWN
     low = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-    return _answers(rows, edges, [n[places], own], [int(n.sum()), int((n > 0).sum()), *low.tolist()])
+    return _answers(rows, edges, [n[places], marks], [int(n.sum()), int((n > 0).sum()), *low.tolist()])
 
 
 def _weight_requests(order: int, levels: list[Level], bits: int) -> Callable[[_Slice], Iterator[dict]]:
     def make(part: _Slice) -> Iterator[dict]:
-        history, found = part.sequences(order)
-        _, example, at = np.unique(found, return_index=True, return_inverse=True)
-        n, own = part.answer(f"counts_{order}", 0, np.int64), part.answer(f"counts_{order}", 1, np.uint8) > 0
-        keys, of = np.unique(history, return_inverse=True)
+        n, asked = part.followed(order, levels)
+        if not asked.any():
+            return
+        found, at = part.sequences(order)
+        example = np.zeros(len(found), dtype=np.int64)
+        example[at] = np.arange(len(at))
+        own = (part.answer(f"counts_{order}", 1, np.uint8) & OWN > 0) & asked[example]
         owned = example[own]
-
-        def summed(values: np.ndarray) -> np.ndarray:
-            return np.bincount(of[owned], weights=values, minlength=len(keys))
-
-        followed = summed(n[own]).astype(np.int64)
-        reduced = summed(levels[-1].reduced(n[own]))
-        covered = summed(10 ** part.log_p(levels[:-1])[owned])
-        wanted = np.bincount(of[n[at] == 0], minlength=len(keys)) > 0
-        yield from _requests(part, keys, [followed, reduced, covered, wanted], bits)
+        keys, of = _numbered(part.history(order)[asked])
+        followed = np.zeros(len(keys), dtype=np.int64)
+        followed[of] = n[asked]
+        of = of[(np.cumsum(asked) - 1)[owned]]
+        reduced = levels[-1].reduced(part.answer(f"counts_{order}", 0, np.int64)[own])
+        covered = 10 ** part.log_p(levels[:-1])[owned]
+        sums = [np.bincount(of, weights=column, minlength=len(keys)) for column in (reduced, covered)]
+        yield from _requests(part, keys, [followed, *sums], bits)
 
     return make
 
 
 def _weights(table: pa.Table) -> pa.Table:
-    """What each history's reduced counts are divided by, and the log10 weight of what it
-    never saw, for slices that need it."""
-    rows, edges, places, columns = _received(table, [np.int64, np.float64, np.float64, np.bool_])
-    followed, reduced, covered = (np.bincount(places, weights=column) for column in columns[:3])
+    """What is added to each history's count before its reduced counts are divided by it,
+    and the log10 weight of what it never saw."""
+    rows, edges, places, (followed, *sums) = _received(table, [np.int64, np.float64, np.float64])
+    reduced, covered = (np.bincount(places, weights=column)[places] for column in sums)
     # A history whose counts are all above the discounted ones would leave nothing for new words.
-    out_of = followed + ((followed > 0) & (reduced >= followed))
-    weight = np.log10((1 - reduced / np.maximum(out_of, 1)) / (1 - covered))
-    return _answers(rows, edges, [out_of.astype(np.int64)[places], np.where(columns[3], weight[places], 0.0)], [])
+    added = (reduced >= followed).astype(np.uint8)
+    return _answers(rows, edges, [added, np.log10((1 - reduced / (followed + added)) / (1 - covered))], [])
 
 
 def _scores(levels: list[Level]) -> Callable[[_Slice], Iterator[list[dict]]]:
     total, distinct = levels[0].total, levels[0].distinct
 
     def make(part: _Slice) -> Iterator[list[dict]]:
-        n = part.answer("counts_1", 0, np.int64)[np.unique(part.tokens, return_inverse=True)[1]]
+        n = part.answer("counts_1", 0, np.int64)[part.places]
         base = np.log10((n + 1) / (total + distinct + 1))
         sums = [np.add.reduceat(column, part.starts).tolist() for column in ((n > 0).astype(np.int64), base, part.log_p(levels))]
         lengths = (part.ends - part.starts).tolist()
@@ -308,7 +352,8 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
         path = new_run_dir(spark, "katz-slices")
         _sliced(rows).write.parquet(path)
         state = spark.read.parquet(path)
-        tokens = state.agg(F.sum("n")).first()[0] or 0
+        learned = F.size(F.filter("learned", lambda one: one))
+        tokens, texts = (n or 0 for n in state.agg(F.sum("n"), F.sum(learned)).first())
         bits = max(1, (tokens // BUCKET_SIZE).bit_length())
         levels: list[Level] = []
 
@@ -318,14 +363,14 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
                 totals = answers.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
                 by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
                 earlier, path = path, new_run_dir(spark, "katz-slices")
-                state.join(by_slice, "slice").write.parquet(path)
+                state.join(by_slice, "slice", "left").write.parquet(path)
             state = spark.read.parquet(path)
             delete_own(spark, earlier)
             return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
 
         for k in range(1, order + 1):
             total, distinct, *low = ask(f"counts_{k}", _count_requests(k, bits), _counts) or [0] * (DISCOUNTED + 3)
-            levels.append(Level(total, distinct, *discounts(low), low))
+            levels.append(Level(total, distinct, *discounts(low), low, texts))
             if k > 1:
                 ask(f"weights_{k}", _weight_requests(k, levels, bits), _weights)
         scores = saved(_each(state, _scores(levels), SCORES), "katz-scores")
