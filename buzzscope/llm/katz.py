@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzscope.llm.words import SOLID, WORD_STEP, mixed, slices, words
-from buzzscope.session import delete_own, new_run_dir, saved, shuffles_released, stored
+from buzzscope.session import saved, shuffles_released, stored
 
 START, END = np.uint64(1), np.uint64(2)
 ORDER = 3
@@ -347,25 +348,20 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
     """Learn from the ``rows`` (doc_id, learned, text) that are marked as learned and
     score all of them.  Returns the scores and what was found for each length of
     sequences."""
-    spark = rows.sparkSession
-    with shuffles_released(spark):
-        path = new_run_dir(spark, "katz-slices")
-        _sliced(rows).write.parquet(path)
-        state = spark.read.parquet(path)
+    with shuffles_released(rows.sparkSession), ExitStack() as tables:
+        state = tables.enter_context(stored(_sliced(rows), "katz-slices"))
         learned = F.size(F.filter("learned", lambda one: one))
         tokens, texts = (n or 0 for n in state.agg(F.sum("n"), F.sum(learned)).first())
         bits = max(1, (tokens // BUCKET_SIZE).bit_length())
         levels: list[Level] = []
 
         def ask(name: str, make: Callable[[_Slice], Iterator[dict]], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
-            nonlocal path, state
-            with stored(_each(state, make, REQUEST).groupBy("bucket").applyInArrow(answer, ANSWER), name) as answers:
-                totals = answers.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-                by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
-                earlier, path = path, new_run_dir(spark, "katz-slices")
-                state.join(by_slice, "slice", "left").write.parquet(path)
-            state = spark.read.parquet(path)
-            delete_own(spark, earlier)
+            nonlocal state
+            found = _each(state, make, REQUEST).groupBy("bucket").applyInArrow(answer, ANSWER)
+            answers = tables.enter_context(stored(found, name.replace("_", "-")))
+            by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
+            state = state.join(by_slice, "slice", "left")
+            totals = answers.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
             return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
 
         for k in range(1, order + 1):
@@ -374,7 +370,6 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
             if k > 1:
                 ask(f"weights_{k}", _weight_requests(k, levels, bits), _weights)
         scores = saved(_each(state, _scores(levels), SCORES), "katz-scores")
-        delete_own(spark, path)
     return scores, levels
 
 
