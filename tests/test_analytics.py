@@ -4,7 +4,9 @@ exact or brute-force versions, and their stated error bounds."""
 from __future__ import annotations
 
 import collections
+import itertools
 import os
+import random
 
 import duckdb
 import numpy as np
@@ -270,3 +272,19 @@ def test_pairs_right_at_the_threshold_are_found(spark):
         rows += [(2 * i + side, [*shared, f"a{side}-{i}", f"b{side}-{i}"]) for side in (0, 1)]
     pairs = similarity.similar_pairs(spark.createDataFrame(rows, "uid bigint, words array<string>"), threshold=0.6)
     assert sorted(map(tuple, pairs.collect())) == [(2 * i, 2 * i + 1, 0.6) for i in range(2000)]
+
+
+def test_sets_that_meet_by_chance_are_not_kept(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.sample([f"w{k}" for k in range(60)], 14)) for i in range(1500)]
+    rows += [(1500 + i, [*words[:13], f"new{i}"]) for i, (_, words) in enumerate(rows[:20])]
+    sets, _ = similarity.word_sets(spark.createDataFrame(rows, "uid bigint, words array<string>"))
+    columns = ["bits_0", "bits_1", F.col("set_id").alias("set"), F.size("words").alias("size")]
+    # One bucket for all: every set meets every other.
+    met = similarity._met(sets.select(*columns, F.lit(0).alias("bucket")), 0.8).collect()
+    found = {(r.set_a, r.set_b) for r in similarity.similar_sets(sets, 0.8).collect()}
+    words = {r.set_id: frozenset(r.words) for r in sets.collect()}
+    pairs = itertools.combinations(sorted(words), 2)
+    assert found == {(a, b) for a, b in pairs if len(words[a] & words[b]) >= 0.8 * len(words[a] | words[b])}
+    assert found <= {tuple(r) for r in met}
+    assert 20 <= len(found) and len(met) < 1000
