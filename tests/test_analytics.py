@@ -4,6 +4,7 @@ exact or brute-force versions, and their stated error bounds."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import itertools
 import os
 import random
@@ -288,3 +289,19 @@ def test_sets_that_meet_by_chance_are_not_kept(spark):
     assert found == {(a, b) for a, b in pairs if len(words[a] & words[b]) >= 0.8 * len(words[a] | words[b])}
     assert found <= {tuple(r) for r in met}
     assert 20 <= len(found) and len(met) < 1000
+
+
+def test_copies_of_a_story_need_no_links(spark, tmp_path, monkeypatch):
+    # Made-up news items: 60 copies of one story and 40 of an edited one.
+    text = "harbour bridge closes after a crane hit it early today"
+    lines = [
+        (dt.date(2026, 3, 1 + i % 7), f"<item><title>{text}{' again' * (i >= 60)}</title><link>{i}</link><rss_source>s</rss_source></item>")
+        for i in range(100)
+    ]
+    spark.createDataFrame(lines, "file_date date, line string").write.parquet(str(tmp_path / "feed_lines.parquet"))
+    links = []
+    components = graphs.connected_components
+    monkeypatch.setattr(graphs, "connected_components", lambda edges: links.append(edges.count()) or components(edges))
+    stories = jobs.near_duplicate_news(spark, str(tmp_path)).collect()
+    assert len(stories) == 100 and len({r.story for r in stories}) == 1
+    assert links == [1]
