@@ -14,9 +14,10 @@ from html import escape
 from pyspark.sql import functions as F
 
 from buzzscope.functions.text import word_tokens
-from buzzscope.operators import feeds, trends
+from buzzscope.operators import feeds, stories, trends
 from buzzscope.operators.stories import news_in_tweets
 from buzzscope.schemas import TWEET
+from buzzscope.session import saved
 from tests.conftest import data_root
 
 DAY = 86_400_000
@@ -147,3 +148,18 @@ def test_stories_match_a_comparison_of_all_pairs(spark):
     found = news_in_tweets(tweets, lines, part=0.3).drop("screen_name", "tweets", "accounts")
     assert {tuple(row) for row in found.collect()} == expected
     assert expected
+
+
+def test_days_and_items_in_parts_give_the_same_stories(spark, monkeypatch):
+    root = os.path.join(data_root(), "sf0.001")
+    tweets, lines = (spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in ("tweets", "feed_lines"))
+    whole = sorted(map(tuple, news_in_tweets(tweets, lines, part=0.3).collect()))
+    monkeypatch.setattr(stories, "POSTS_AT_ONCE", tweets.count() // 3)
+    monkeypatch.setattr(stories, "ITEMS_AT_ONCE", 3)
+    written = []
+    monkeypatch.setattr(stories, "saved", lambda frame, name: written.append((name, saved(frame, name))) or written[-1][1])
+    assert sorted(map(tuple, news_in_tweets(tweets, lines, part=0.3).collect())) == whole
+    # Pairs that only share some words are not written.
+    best = [frame for name, frame in written if name == "best-posts"]
+    assert len(best) > 1
+    assert all(frame.where("score < 0.3").count() == 0 for frame in best)
