@@ -334,3 +334,18 @@ def test_raw_period_files(spark, tmp_path):
     found = day.select("id", "collection", "file_date").collect()
     assert [tuple(r) for r in found] == [(1, "heat wave", datetime.date(2026, 3, 2))] * 2
     assert read_period(spark, str(tmp_path), "searches", "2026-03", "heat wave").count() == 3
+
+
+def test_large_partition_is_written_by_many_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    key = F.when(F.col("id") % 10 == 0, F.col("id") % 30).otherwise(7)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        results.replace_partitions(spark.range(0, 200_000, 1, 8).select(key.alias("key"), "id"), str(tmp_path / "store"), ["key"])
+    finally:
+        spark.conf.set(size, before)
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "store").glob("key=*")}
+    assert set(files) == {"key=0", "key=7", "key=10", "key=20"}
+    assert files["key=7"] > 2
+    assert spark.read.parquet(str(tmp_path / "store")).count() == 200_000
