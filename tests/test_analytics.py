@@ -305,3 +305,13 @@ def test_copies_of_a_story_need_no_links(spark, tmp_path, monkeypatch):
     stories = jobs.near_duplicate_news(spark, str(tmp_path)).collect()
     assert len(stories) == 100 and len({r.story for r in stories}) == 1
     assert links == [1]
+
+
+def test_only_runs_that_may_be_keys_are_compared(spark):
+    from buzzscope.operators import search
+
+    # Made-up keys and text: one key ends beyond ASCII, one is a pattern's special characters.
+    keys = spark.createDataFrame([("ABC",), ("XÄC",), ("[.",), ("",)], "_key string")
+    texts = spark.createDataFrame([("ABD ABCABC AÖC Q[.Q XBC\nX.",)], "t string")
+    (row,) = texts.select(search.key_runs(F.col("t"), keys).alias("runs")).collect()
+    assert sorted(row.runs) == ["", "ABC", "AÖC", "XBC", "[."]
