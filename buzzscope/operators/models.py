@@ -70,37 +70,36 @@ def fit_predict(
     return back.transform(scored).drop("_terms", "features", "rawPrediction", "probability", "prediction")
 
 
-
-def _positions(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
-    parts = [
-        df.select(
-            *keep, F.lit(name).alias("field"), F.posexplode(words).alias("pos", "token")
-        )
-        for name, words in fields.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _placed_words(name: str, words: Column, precision: Column) -> Column:
+    """Each word of a field with what orders it among the candidates of its row."""
+    return F.transform(
+        words,
+        lambda w, i: F.struct(
+            F.get(precision, i).alias("precision"), (-i).alias("earlier"), F.lit(name).alias("field"), w.alias("token")
+        ),
+    )
 
 
-def position_rule_predict(
-    labelled: DataFrame,
-    to_label: DataFrame,
-    keys: list[str],
-    fields: dict[str, Column],
-    label: str = "label",
-) -> DataFrame:
-    """(keys..., rule_label) for the rows of ``to_label`` where a learned
-    word-position rule names a label seen in training.  ``fields`` maps a
-    field name to an array<string> column of its words, valid on both inputs."""
-    known = labelled.select(F.col(label).alias("token")).distinct()
-    train = _positions(labelled, [label], fields).join(known, "token")
-    precision = train.groupBy("field", "pos").agg(
-        F.avg((F.col("token") == F.col(label)).cast("double")).alias("precision")
-    ).where(F.col("precision") >= RULE_MIN_PRECISION)
-    candidates = _positions(to_label, keys, fields).join(known, "token").join(precision, ["field", "pos"])
-    best = candidates.groupBy(*keys).agg(
-        F.max_by("token", F.struct("precision", (-F.col("pos")).alias("earlier"), "field")).alias("rule_label")
-    )
-    return best
+def position_rule_label(labelled: DataFrame, fields: dict[str, Column], label: str = "label") -> Column:
+    """Learn the word-position rule from ``labelled``.  Returns the label that it names
+    for a row, null where no word at a learned position is a label seen in training.
+    ``fields`` maps a field name to an array<string> column of its words, valid on
+    ``labelled`` and on the rows to label.
+
+    What is learned, the labels and a precision for each position, is as small as the
+    classifier's own list of labels, so it is part of the column and rows stay where
+    they are."""
+    known = [row[0] for row in labelled.select(label).distinct().collect()]
+    nothing = F.array().cast("array<double>")
+    words = F.concat(*[_placed_words(name, found, nothing) for name, found in fields.items()])
+    seen = labelled.select(label, F.inline(F.filter(words, lambda word: word["token"].isin(known))))
+    right = F.avg((F.col("token") == F.col(label)).cast("double"))
+    rules = seen.groupBy("field", "earlier").agg(right.alias("precision")).where(F.col("precision") >= RULE_MIN_PRECISION)
+    learned = {(row["field"], -row["earlier"]): row["precision"] for row in rules.collect()}
+    candidates = []
+    for name, found in fields.items():
+        last = max((pos for field, pos in learned if field == name), default=-1)
+        precision = F.array(*[F.lit(learned.get((name, pos))) for pos in range(last + 1)]).cast("array<double>")
+        candidates.append(_placed_words(name, F.slice(found, 1, last + 1), precision))
+    named = F.filter(F.concat(*candidates), lambda word: word["precision"].isNotNull() & word["token"].isin(known))
+    return F.array_max(named)["token"]

@@ -315,3 +315,17 @@ def test_only_runs_that_may_be_keys_are_compared(spark):
     texts = spark.createDataFrame([("ABD ABCABC AÖC Q[.Q XBC\nX.",)], "t string")
     (row,) = texts.select(search.key_runs(F.col("t"), keys).alias("runs")).collect()
     assert sorted(row.runs) == ["", "ABC", "AÖC", "XBC", "[."]
+
+
+def test_position_rule_labels_rows_where_they_are(spark):
+    from buzzscope.operators import models
+
+    # Made-up items: the label is mostly the second word of the body.
+    rows = [("sport", "x sport x", "politics"), ("politics", "x politics sport", "y"), ("sport", "politics sport", "sport")]
+    labelled = spark.createDataFrame(rows, "label string, body string, head string")
+    fields = {name: F.split(name, " ") for name in ("body", "head")}
+    rule = models.position_rule_label(labelled, fields)
+    todo = spark.createDataFrame([("sport politics", "sport"), ("sport x", "sport"), ("sport x", "y"), ("", None)], "body string, head string")
+    named = todo.select(rule.alias("label"))
+    assert [row.label for row in named.collect()] == ["politics", "sport", None, None]
+    assert "Exchange" not in named._jdf.queryExecution().executedPlan().toString()
