@@ -45,15 +45,15 @@ def retweeted_messages(tweets: DataFrame) -> DataFrame:
     wanted = spread.select("author", "message", part.alias("part"), is_cut.alias("cut"))
     lengths = wanted.groupBy("author").agg(F.collect_set(F.when(F.col("cut"), F.length("part"))).alias("lengths"))
     texts = tweets.where("text is not null").select(F.col("user.screenName").alias("author"), "text", "id")
-    texts = texts.join(lengths, "author")
+    texts = texts.groupBy("author", "text").agg(F.min("id").alias("id")).join(lengths, "author")
     shortened = F.transform(
         F.filter("lengths", lambda n: n <= F.length("text")),
         lambda n: F.struct(F.lit(True).alias("cut"), F.substring(F.col("text"), F.lit(1), n).alias("part")),
     )
     whole = F.array(F.struct(F.lit(False).alias("cut"), F.col("text").alias("part")))
     parts = texts.select("author", "id", F.inline(F.concat(whole, shortened)))
-    originals = parts.groupBy("author", "cut", "part").agg(F.min("id").alias("original_id"))
-    found = wanted.join(originals, ["author", "cut", "part"]).select("author", "message", "original_id")
+    # Most parts are no message: they go before anything is gathered by message.
+    found = parts.join(wanted, ["author", "cut", "part"]).groupBy("author", "message").agg(F.min("id").alias("original_id"))
     return spread.join(found, ["author", "message"], "left").select(
         "author", "message", "original_id", "retweets", "accounts", "first_at", "last_at"
     )

@@ -60,6 +60,13 @@ def test_cut_and_nested_retweets(spark):
     }
 
 
+def test_shortened_texts_are_not_gathered_before_they_match(spark):
+    plan = trends.retweeted_messages(made_tweets(spark, [(1, 0, "ann", "a", [], 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [line for line in grouped if "part#" in line.split("], [")[0]]
+
+
+
 def test_week_before_is_a_range_of_days(spark):
     used = {0: 2, 1: 3, 8: 3, 9: 2, 30: 2}
     rows, i = [], 0
