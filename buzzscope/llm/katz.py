@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,10 @@ DISCOUNTED = 5
 SLICE_BYTES = 8 << 20
 #: About how many sequences a bucket is sent.
 BUCKET_SIZE = 1 << 20
+#: With more tokens than this, slices and buckets are worked off in so many portions:
+#: only one of them is in a shuffle at a time.
+WHOLE_SIZE = 1 << 25
+PORTIONS = 4
 
 SLICE = "slice bigint, doc_id array<bigint>, learned array<boolean>, n bigint, ends binary, words binary, places binary"
 REQUEST = "slice bigint, bucket bigint, keys binary, columns array<binary>"
@@ -228,6 +232,21 @@ class _Slice:
         return out
 
 
+@contextmanager
+def _apart(tables: DataFrame | list[DataFrame], key: str, name: str) -> Iterator[DataFrame]:
+    """``tables`` stored as one, with the ``portion`` of each row by its ``key``."""
+    portion = F.pmod(F.xxhash64(key), F.lit(PORTIONS)).alias("portion")
+    tables = [tables] if isinstance(tables, DataFrame) else tables
+    with stored([table.select("*", portion) for table in tables], name, by=["portion"]) as rows:
+        yield rows
+
+
+def _portions(table: DataFrame, n: int) -> list[DataFrame]:
+    """A stored ``table`` whole, or in its portions to be worked off one after another."""
+    parts = [table] if n == 1 else [table.where(F.col("portion") == i) for i in range(n)]
+    return [part.drop("portion") for part in parts]
+
+
 def _each(state: DataFrame, make: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -349,19 +368,27 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
     score all of them.  Returns the scores and what was found for each length of
     sequences."""
     with shuffles_released(rows.sparkSession), ExitStack() as tables:
-        state = tables.enter_context(stored(_sliced(rows), "katz-slices"))
+        known = {"slices": tables.enter_context(_apart(_sliced(rows), "slice", "katz-slices"))}
         learned = F.size(F.filter("learned", lambda one: one))
-        tokens, texts = (n or 0 for n in state.agg(F.sum("n"), F.sum(learned)).first())
+        tokens, texts = (n or 0 for n in known["slices"].agg(F.sum("n"), F.sum(learned)).first())
         bits = max(1, (tokens // BUCKET_SIZE).bit_length())
+        portions = PORTIONS if tokens > WHOLE_SIZE else 1
         levels: list[Level] = []
 
+        def each(make: Callable[[_Slice], Iterator[dict]], schema: str) -> list[DataFrame]:
+            found = []
+            for slices, *answers in zip(*[_portions(table, portions) for table in known.values()], strict=True):
+                for name, answer in zip(list(known)[1:], answers, strict=True):
+                    by_slice = answer.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
+                    slices = slices.join(by_slice, "slice", "left")
+                found.append(_each(slices, make, schema))
+            return found
+
         def ask(name: str, make: Callable[[_Slice], Iterator[dict]], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
-            nonlocal state
-            found = _each(state, make, REQUEST).groupBy("bucket").applyInArrow(answer, ANSWER)
-            answers = tables.enter_context(stored(found, name.replace("_", "-")))
-            by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
-            state = state.join(by_slice, "slice", "left")
-            totals = answers.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+            with _apart(each(make, REQUEST), "bucket", "katz-requests") as requests:
+                found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in _portions(requests, portions)]
+                known[name] = tables.enter_context(_apart(found, "slice", name.replace("_", "-")))
+            totals = known[name].select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
             return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
 
         for k in range(1, order + 1):
@@ -369,7 +396,7 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
             levels.append(Level(total, distinct, *discounts(low), low, texts))
             if k > 1:
                 ask(f"weights_{k}", _weight_requests(k, levels, bits), _weights)
-        scores = saved(_each(state, _scores(levels), SCORES), "katz-scores")
+        scores = saved(each(_scores(levels), SCORES), "katz-scores")
     return scores, levels
 
 

@@ -114,3 +114,17 @@ def test_no_documents_and_nothing_to_learn_from(spark):
     (row,) = katz.score_documents(spark.createDataFrame([(held_out, "a b")], SCHEMA)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.score == pytest.approx(0)
+
+
+def test_portions_change_no_score(spark, monkeypatch):
+    rows = spark.createDataFrame(list(enumerate(TEXTS)), SCHEMA).repartition(6)
+    monkeypatch.setattr(katz, "SLICE_BYTES", 200)
+    whole = {row.doc_id: row for row in katz.score_documents(rows).collect()}
+    monkeypatch.setattr(katz, "WHOLE_SIZE", 0)
+    written = []
+    monkeypatch.setattr(katz, "_portions", lambda table, n, found=katz._portions: written.append(n) or found(table, n))
+    found = katz.score_documents(rows).collect()
+    assert set(written) == {katz.PORTIONS} and len(found) == len(whole) == len(TEXTS)
+    for row in found:
+        assert row.score == pytest.approx(whole[row.doc_id].score)
+        assert row[:5] == whole[row.doc_id][:5]
