@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzscope.llm.words import SOLID, WORD_STEP, mixed, slices, words
-from buzzscope.session import saved, shuffles_released, stored
+from buzzscope.session import batches_limited, saved, shuffles_released, stored
 
 START, END = np.uint64(1), np.uint64(2)
 ORDER = 3
@@ -89,6 +89,17 @@ def _records(rows: list[dict], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema([(name, kinds[kind]) for name, kind in fields]))
 
 
+def _tokens(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of ``texts``, each text with an end, and where each text stops.
+    Finding words takes many times the memory of the text, so a slice is read in parts."""
+    tokens, lengths = [], []
+    for part in slices(texts):
+        found = words(part.column("text"), SOLID)
+        tokens.append(np.insert(found.hashes, found.first[1:], END))
+        lengths.append(np.diff(found.first) + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(lengths))
+
+
 def _sliced(rows: DataFrame) -> DataFrame:
     """The texts of ``rows`` (doc_id, learned, text) as slices of numbered words, each
     text with an end."""
@@ -97,15 +108,14 @@ def _sliced(rows: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                found = words(part.column("text"), SOLID)
-                tokens = np.insert(found.hashes, found.first[1:], END)
+                tokens, ends = _tokens(part)
                 distinct, places = _numbered(tokens)
                 row = {
                     "slice": number,
                     "doc_id": part.column("doc_id").to_pylist(),
                     "learned": part.column("learned").to_pylist(),
                     "n": len(tokens),
-                    "ends": _packed(found.first[1:] + np.arange(1, part.num_rows + 1)),
+                    "ends": _packed(ends),
                     "words": _packed_keys(distinct),
                     "places": _packed(places),
                 }
@@ -174,10 +184,13 @@ class _Slice:
         self.ends = _unpacked(row["ends"], np.int64)
         self.starts = np.append(0, self.ends[:-1])
         self.words, self.places = _unpacked_keys(row["words"]), _unpacked(row["places"], np.int32)
-        self.tokens = self.words[self.places]
         self.learned = np.repeat(np.array(row["learned"], dtype=bool), self.ends - self.starts)
         self.numbered = {1: (self.words, self.places)}
 
+    @property
+    def tokens(self) -> np.ndarray:
+        return self.words[self.places]
+
     def history(self, order: int) -> np.ndarray:
         """For each token, the key of the ``order`` - 1 words before it."""
         found = self.tokens
@@ -217,18 +230,19 @@ class _Slice:
         """The log10 probability of each token under sequences of up to ``len(levels)`` words."""
         first = levels[0]
         scale = (1 - first.unknown()) / max(first.kept(), 1e-300)
+        out = np.full(len(self.places), np.log10(first.unknown()))
         for order, level in enumerate(levels, 1):
-            n = self.answer(f"counts_{order}", 0, np.int64)[self.sequences(order)[1]]
-            known = level.reduced(np.maximum(n, 1))
-            if order == 1:
-                out = np.where(n > 0, np.log10(known * scale), np.log10(first.unknown()))
-                continue
-            out_of, asked = self.followed(order, levels)
-            if asked.any():
+            if order > 1:
+                out_of, asked = self.followed(order, levels)
                 of = _numbered(self.history(order)[asked])[1]
-                out_of[asked] += self.answer(f"weights_{order}", 0, np.uint8)[of]
-                out[asked] += np.where(n[asked] > 0, 0.0, self.answer(f"weights_{order}", 1, np.float64)[of])
-            out = np.where(n > 0, np.log10(known / np.maximum(out_of, 1)), out)
+                if len(of):
+                    out_of[asked] += self.answer(f"weights_{order}", 0, np.uint8)[of]
+                    out[asked] += self.answer(f"weights_{order}", 1, np.float64)[of]
+                del of, asked
+            n = self.answer(f"counts_{order}", 0, np.int64)[self.sequences(order)[1]]
+            known = n > 0
+            reduced = level.reduced(n[known])
+            out[known] = np.log10(reduced * scale if order == 1 else reduced / np.maximum(out_of[known], 1))
         return out
 
 
@@ -318,6 +332,7 @@ def _weight_requests(order: int, levels: list[Level], bits: int) -> Callable[[_S
         n, asked = part.followed(order, levels)
         if not asked.any():
             return
+        log_p = part.log_p(levels[:-1])
         found, at = part.sequences(order)
         example = np.zeros(len(found), dtype=np.int64)
         example[at] = np.arange(len(at))
@@ -328,7 +343,7 @@ def _weight_requests(order: int, levels: list[Level], bits: int) -> Callable[[_S
         followed[of] = n[asked]
         of = of[(np.cumsum(asked) - 1)[owned]]
         reduced = levels[-1].reduced(part.answer(f"counts_{order}", 0, np.int64)[own])
-        covered = 10 ** part.log_p(levels[:-1])[owned]
+        covered = 10 ** log_p[owned]
         sums = [np.bincount(of, weights=column, minlength=len(keys)) for column in (reduced, covered)]
         yield from _requests(part, keys, [followed, *sums], bits)
 
@@ -349,12 +364,14 @@ def _scores(levels: list[Level]) -> Callable[[_Slice], Iterator[list[dict]]]:
     total, distinct = levels[0].total, levels[0].distinct
 
     def make(part: _Slice) -> Iterator[list[dict]]:
+        score = np.add.reduceat(part.log_p(levels), part.starts)
         n = part.answer("counts_1", 0, np.int64)[part.places]
         base = np.log10((n + 1) / (total + distinct + 1))
-        sums = [np.add.reduceat(column, part.starts).tolist() for column in ((n > 0).astype(np.int64), base, part.log_p(levels))]
+        sums = [np.add.reduceat(column, part.starts) for column in ((n > 0).astype(np.int64), base)]
         lengths = (part.ends - part.starts).tolist()
         names = [field.split()[0] for field in SCORES.split(", ")]
-        known = zip(part.row["doc_id"], part.row["learned"], lengths, *sums, strict=True)
+        columns = [column.tolist() for column in (*sums, score)]
+        known = zip(part.row["doc_id"], part.row["learned"], lengths, *columns, strict=True)
         yield [
             dict(zip(names, (doc_id, not learned, length, n_known, total, base_score, score), strict=True))
             for doc_id, learned, length, n_known, base_score, score in known
@@ -367,7 +384,8 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
     """Learn from the ``rows`` (doc_id, learned, text) that are marked as learned and
     score all of them.  Returns the scores and what was found for each length of
     sequences."""
-    with shuffles_released(rows.sparkSession), ExitStack() as tables:
+    spark = rows.sparkSession
+    with shuffles_released(spark), batches_limited(spark, SLICE_BYTES), ExitStack() as tables:
         known = {"slices": tables.enter_context(_apart(_sliced(rows), "slice", "katz-slices"))}
         learned = F.size(F.filter("learned", lambda one: one))
         tokens, texts = (n or 0 for n in known["slices"].agg(F.sum("n"), F.sum(learned)).first())

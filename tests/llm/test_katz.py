@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from buzzscope.llm import katz
+from buzzscope.llm.words import SOLID, words
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -128,3 +132,15 @@ def test_portions_change_no_score(spark, monkeypatch):
     for row in found:
         assert row.score == pytest.approx(whole[row.doc_id].score)
         assert row[:5] == whole[row.doc_id][:5]
+
+
+def test_reading_a_slice_takes_little_memory():
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"word{i % 97}" for i in range(n % 300)) for n in range(8000)]})
+    found = words(texts.column("text"), SOLID)
+    tracemalloc.start()
+    tokens, ends = katz._tokens(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * texts.nbytes
+    assert np.array_equal(tokens[tokens != katz.END], found.hashes)
+    assert np.array_equal(ends, found.first[1:] + np.arange(1, len(texts) + 1)) and (tokens[ends - 1] == katz.END).all()
