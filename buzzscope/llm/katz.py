@@ -64,14 +64,20 @@ def held_out(doc_id: Column) -> Column:
 
 def _packed(values: np.ndarray) -> bytes:
     """``values`` compressed with the bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    columns = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    planes = np.empty(columns.shape[::-1], dtype=np.uint8)
+    for i in range(len(planes)):
+        planes[i] = columns[:, i]
+    return planes.size.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(columns.T).view(kind).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], size, "zstd"), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    columns = np.empty(planes.shape[::-1], dtype=np.uint8)
+    for i in range(len(planes)):
+        columns[:, i] = planes[i]
+    return columns.view(kind).ravel()
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -168,37 +174,32 @@ class Level:
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys and the place of each key among them."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    if not len(keys):
+        return keys, np.zeros(0, dtype=np.int32)
+    # Sorting values is several times faster than sorting places, so each key's place
+    # takes its lowest bits.  Where different keys share all others, places are sorted.
+    low, high = keys.min(), keys.max()
+    spread = (keys - low) << np.uint64(min(64 - int(high - low).bit_length(), 63))
+    mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(spread & ~mask | np.arange(len(keys), dtype=np.uint64)) & mask).astype(np.int64)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():
+        order = np.argsort(keys)
+        found = keys[order]
+    fresh = np.append(True, found[1:] != found[:-1])
     places = np.empty(len(keys), dtype=np.int32)
     places[order] = np.cumsum(fresh, dtype=np.int32) - 1
-    return keys[fresh], places
+    return found[fresh], places
 
 
 class _Slice:
-    """The tokens of one slice, with all that buckets have answered about them."""
+    """The tokens of one slice, with what buckets have answered about them."""
 
-    def __init__(self, row: dict):
-        self.row = row
+    def __init__(self, row: dict, answers: dict[str, list[dict]]):
+        self.row, self.answers = row, answers
         self.ends = _unpacked(row["ends"], np.int64)
         self.starts = np.append(0, self.ends[:-1])
-        self.words, self.places = _unpacked_keys(row["words"]), _unpacked(row["places"], np.int32)
-        self.learned = np.repeat(np.array(row["learned"], dtype=bool), self.ends - self.starts)
-        self.numbered = {1: (self.words, self.places)}
-
-    @property
-    def tokens(self) -> np.ndarray:
-        return self.words[self.places]
-
-    def history(self, order: int) -> np.ndarray:
-        """For each token, the key of the ``order`` - 1 words before it."""
-        found = self.tokens
-        for k in range(2, order + 1):
-            history = self.after(found, START)
-            if k < order:
-                found = mixed(history * WORD_STEP + self.tokens)
-        return history
+        self.numbered = {1: (_unpacked_keys(row["words"]), _unpacked(row["places"], np.int32))}
 
     def after(self, values: np.ndarray, at_start) -> np.ndarray:
         """For each token, the value of the token before it in its text."""
@@ -210,39 +211,57 @@ class _Slice:
         """The sorted keys of all sequences of ``order`` words, and for each token the
         place of the one that it ends."""
         if order not in self.numbered:
-            self.numbered[order] = _numbered(mixed(self.history(order) * WORD_STEP + self.tokens))
+            words, places = self.numbered[1]
+            found = tokens = words[places]
+            for _ in range(1, order):
+                found = mixed(self.after(found, START) * WORD_STEP + tokens)
+            self.numbered[order] = _numbered(found)
         return self.numbered[order]
 
+    def parts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each sequence of ``order`` words, the places of its history, without the
+        last word, and of its rest, without the first, among the sequences one word
+        shorter.  Histories count from 1; 0 is the start of a text."""
+        keys, places = self.sequences(order)
+        example = np.empty(len(keys), dtype=np.int32)
+        example[places] = np.arange(len(places), dtype=np.int32)
+        shorter = self.sequences(order - 1)[1]
+        return self.after(shorter + 1, 0)[example], shorter[example]
+
     def answer(self, name: str, column: int, kind: type) -> np.ndarray:
-        parts = sorted(self.row[name], key=lambda part: part["bucket"])
+        parts = sorted(self.answers[name], key=lambda part: part["bucket"])
         return np.concatenate([_unpacked(part["columns"][column], kind) for part in parts])
 
-    def followed(self, order: int, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, how often training has its history, and whether that history's
-        weight was asked for: where texts not learned from have it, or where all that
-        follows it may be too frequent for a discount."""
-        places = self.sequences(order - 1)[1]
-        n = self.after(self.answer(f"counts_{order - 1}", 0, np.int64)[places], levels[0].texts)
-        met = self.after((self.answer(f"counts_{order - 1}", 1, np.uint8) & MET)[places], MET)
-        return n, (n > DISCOUNTED) | ((n > 0) & (met > 0))
+    def followed(self, order: int, histories: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
+        """For each possible history, how often training has it, and whether its weight is
+        asked for: where it is among ``histories`` and texts not learned from have it, or
+        all that follows it may be too frequent for a discount."""
+        n = np.append(levels[0].texts, self.answer(f"counts_{order - 1}", 0, np.int64))
+        met = np.append(np.uint8(MET), self.answer(f"counts_{order - 1}", 1, np.uint8)) & MET > 0
+        used = np.zeros(len(n), dtype=bool)
+        used[histories] = True
+        return n, used & ((n > DISCOUNTED) | ((n > 0) & met))
 
     def log_p(self, levels: list[Level]) -> np.ndarray:
-        """The log10 probability of each token under sequences of up to ``len(levels)`` words."""
+        """For each sequence of ``len(levels)`` words, the log10 probability of its last word."""
         first = levels[0]
         scale = (1 - first.unknown()) / max(first.kept(), 1e-300)
-        out = np.full(len(self.places), np.log10(first.unknown()))
         for order, level in enumerate(levels, 1):
-            if order > 1:
-                out_of, asked = self.followed(order, levels)
-                of = _numbered(self.history(order)[asked])[1]
-                if len(of):
-                    out_of[asked] += self.answer(f"weights_{order}", 0, np.uint8)[of]
-                    out[asked] += self.answer(f"weights_{order}", 1, np.float64)[of]
-                del of, asked
-            n = self.answer(f"counts_{order}", 0, np.int64)[self.sequences(order)[1]]
+            n = self.answer(f"counts_{order}", 0, np.int64)
             known = n > 0
             reduced = level.reduced(n[known])
-            out[known] = np.log10(reduced * scale if order == 1 else reduced / np.maximum(out_of[known], 1))
+            if order == 1:
+                out = np.full(len(n), np.log10(first.unknown()))
+                out[known] = np.log10(reduced * scale)
+                continue
+            histories, rests = self.parts(order)
+            out_of, asked = self.followed(order, histories, levels)
+            weights = np.zeros(len(out_of))
+            if asked.any():
+                out_of[asked] += self.answer(f"weights_{order}", 0, np.uint8)
+                weights[asked] = self.answer(f"weights_{order}", 1, np.float64)
+            out = out[rests] + weights[histories]
+            out[known] = np.log10(reduced / np.maximum(out_of[histories[known]], 1))
         return out
 
 
@@ -261,14 +280,30 @@ def _portions(table: DataFrame, n: int) -> list[DataFrame]:
     return [part.drop("portion") for part in parts]
 
 
-def _each(state: DataFrame, make: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each(slices: DataFrame, answers: dict[str, DataFrame], make: Callable[[_Slice], Iterator[dict]], schema: str) -> DataFrame:
+    """The rows that ``make`` finds for each slice with the ``answers`` about it.  Without
+    answers, slices are read where they are; else all meet in one shuffle."""
+    names = list(answers)
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                for row in make(_Slice(batch.slice(i, 1).to_pylist()[0])):
-                    yield _records(row if isinstance(row, list) else [row], schema)
+                yield _records([*make(_Slice(batch.slice(i, 1).to_pylist()[0], {}))], schema)
+
+    def together(table: pa.Table) -> pa.Table:
+        found = {name: [] for name in [None, *names]}
+        for row in table.to_pylist():
+            found[row["name"]].append(row)
+        (row,) = found.pop(None)
+        return pa.Table.from_batches([_records([*make(_Slice(row, found))], schema)])
 
-    return state.mapInArrow(run, schema)
+    if not answers:
+        return slices.mapInArrow(alone, schema)
+    rows = slices.withColumn("name", F.lit(None).cast("string"))
+    for name, answer in answers.items():
+        named = answer.select("slice", "bucket", "columns", F.lit(name).alias("name"))
+        rows = rows.unionByName(named, allowMissingColumns=True)
+    return rows.groupBy("slice").applyInArrow(together, schema)
 
 
 def _requests(part: _Slice, keys: np.ndarray, columns: list[np.ndarray], bits: int) -> Iterator[dict]:
@@ -306,9 +341,10 @@ def _answers(rows: list[dict], edges: np.ndarray, columns: list[np.ndarray], tot
 def _count_requests(order: int, bits: int) -> Callable[[_Slice], Iterator[dict]]:
     def make(part: _Slice) -> Iterator[dict]:
         keys, at = part.sequences(order)
-        learned = np.bincount(at[part.learned], minlength=len(keys)).astype(np.int32)
+        training = np.repeat(np.array(part.row["learned"], dtype=bool), part.ends - part.starts)
+        learned = np.bincount(at[training], minlength=len(keys)).astype(np.int32)
         met = np.zeros(len(keys), dtype=np.uint8)
-        met[at[~part.learned]] = MET
+        met[at[~training]] = MET
         yield from _requests(part, keys, [learned, met], bits)
 
     return make
@@ -329,23 +365,17 @@ def _counts(table: pa.Table) -> pa.Table:
 
 def _weight_requests(order: int, levels: list[Level], bits: int) -> Callable[[_Slice], Iterator[dict]]:
     def make(part: _Slice) -> Iterator[dict]:
-        n, asked = part.followed(order, levels)
+        histories, rests = part.parts(order)
+        n, asked = part.followed(order, histories, levels)
         if not asked.any():
             return
-        log_p = part.log_p(levels[:-1])
-        found, at = part.sequences(order)
-        example = np.zeros(len(found), dtype=np.int64)
-        example[at] = np.arange(len(at))
-        own = (part.answer(f"counts_{order}", 1, np.uint8) & OWN > 0) & asked[example]
-        owned = example[own]
-        keys, of = _numbered(part.history(order)[asked])
-        followed = np.zeros(len(keys), dtype=np.int64)
-        followed[of] = n[asked]
-        of = of[(np.cumsum(asked) - 1)[owned]]
+        own = (part.answer(f"counts_{order}", 1, np.uint8) & OWN > 0) & asked[histories]
+        keys = np.append(START, part.sequences(order - 1)[0])[asked]
+        of = (np.cumsum(asked) - 1)[histories[own]]
         reduced = levels[-1].reduced(part.answer(f"counts_{order}", 0, np.int64)[own])
-        covered = 10 ** log_p[owned]
+        covered = 10 ** part.log_p(levels[:-1])[rests[own]]
         sums = [np.bincount(of, weights=column, minlength=len(keys)) for column in (reduced, covered)]
-        yield from _requests(part, keys, [followed, *sums], bits)
+        yield from _requests(part, keys, [n[asked], *sums], bits)
 
     return make
 
@@ -360,22 +390,18 @@ def _weights(table: pa.Table) -> pa.Table:
     return _answers(rows, edges, [added, np.log10((1 - reduced / (followed + added)) / (1 - covered))], [])
 
 
-def _scores(levels: list[Level]) -> Callable[[_Slice], Iterator[list[dict]]]:
+def _scores(levels: list[Level]) -> Callable[[_Slice], Iterator[dict]]:
     total, distinct = levels[0].total, levels[0].distinct
 
-    def make(part: _Slice) -> Iterator[list[dict]]:
-        score = np.add.reduceat(part.log_p(levels), part.starts)
-        n = part.answer("counts_1", 0, np.int64)[part.places]
+    def make(part: _Slice) -> Iterator[dict]:
+        n = part.answer("counts_1", 0, np.int64)
         base = np.log10((n + 1) / (total + distinct + 1))
-        sums = [np.add.reduceat(column, part.starts) for column in ((n > 0).astype(np.int64), base)]
+        found = [((n > 0).astype(np.int64), 1), (base, 1), (part.log_p(levels), len(levels))]
+        sums = [np.add.reduceat(column[part.sequences(order)[1]], part.starts).tolist() for column, order in found]
         lengths = (part.ends - part.starts).tolist()
         names = [field.split()[0] for field in SCORES.split(", ")]
-        columns = [column.tolist() for column in (*sums, score)]
-        known = zip(part.row["doc_id"], part.row["learned"], lengths, *columns, strict=True)
-        yield [
-            dict(zip(names, (doc_id, not learned, length, n_known, total, base_score, score), strict=True))
-            for doc_id, learned, length, n_known, base_score, score in known
-        ]
+        for doc_id, learned, length, n_known, *scores in zip(part.row["doc_id"], part.row["learned"], lengths, *sums, strict=True):
+            yield dict(zip(names, (doc_id, not learned, length, n_known, total, *scores), strict=True))
 
     return make
 
@@ -386,35 +412,31 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
     sequences."""
     spark = rows.sparkSession
     with shuffles_released(spark), batches_limited(spark, SLICE_BYTES), ExitStack() as tables:
-        known = {"slices": tables.enter_context(_apart(_sliced(rows), "slice", "katz-slices"))}
+        slices = tables.enter_context(_apart(_sliced(rows), "slice", "katz-slices"))
         learned = F.size(F.filter("learned", lambda one: one))
-        tokens, texts = (n or 0 for n in known["slices"].agg(F.sum("n"), F.sum(learned)).first())
+        tokens, texts = (n or 0 for n in slices.agg(F.sum("n"), F.sum(learned)).first())
         bits = max(1, (tokens // BUCKET_SIZE).bit_length())
         portions = PORTIONS if tokens > WHOLE_SIZE else 1
+        known: dict[str, DataFrame] = {}
         levels: list[Level] = []
 
-        def each(make: Callable[[_Slice], Iterator[dict]], schema: str) -> list[DataFrame]:
-            found = []
-            for slices, *answers in zip(*[_portions(table, portions) for table in known.values()], strict=True):
-                for name, answer in zip(list(known)[1:], answers, strict=True):
-                    by_slice = answer.groupBy("slice").agg(F.collect_list(F.struct("bucket", "columns")).alias(name))
-                    slices = slices.join(by_slice, "slice", "left")
-                found.append(_each(slices, make, schema))
-            return found
-
-        def ask(name: str, make: Callable[[_Slice], Iterator[dict]], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
-            with _apart(each(make, REQUEST), "bucket", "katz-requests") as requests:
-                found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in _portions(requests, portions)]
+        def each(make: Callable[[_Slice], Iterator[dict]], schema: str, answers: dict[str, DataFrame]) -> list[DataFrame]:
+            parts = zip(*[_portions(table, portions) for table in (slices, *answers.values())], strict=True)
+            return [_each(part, dict(zip(answers, found, strict=True)), make, schema) for part, *found in parts]
+
+        def ask(name: str, requests: list[DataFrame], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
+            with _apart(requests, "bucket", "katz-requests") as sent:
+                found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in _portions(sent, portions)]
                 known[name] = tables.enter_context(_apart(found, "slice", name.replace("_", "-")))
             totals = known[name].select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
             return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
 
         for k in range(1, order + 1):
-            total, distinct, *low = ask(f"counts_{k}", _count_requests(k, bits), _counts) or [0] * (DISCOUNTED + 3)
+            total, distinct, *low = ask(f"counts_{k}", each(_count_requests(k, bits), REQUEST, {}), _counts) or [0] * (DISCOUNTED + 3)
             levels.append(Level(total, distinct, *discounts(low), low, texts))
             if k > 1:
-                ask(f"weights_{k}", _weight_requests(k, levels, bits), _weights)
-        scores = saved(each(_scores(levels), SCORES), "katz-scores")
+                ask(f"weights_{k}", each(_weight_requests(k, levels, bits), REQUEST, known), _weights)
+        scores = saved(each(_scores(levels), SCORES, known), "katz-scores")
     return scores, levels
 
 

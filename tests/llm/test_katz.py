@@ -144,3 +144,25 @@ def test_reading_a_slice_takes_little_memory():
     assert peak < 12 * texts.nbytes
     assert np.array_equal(tokens[tokens != katz.END], found.hashes)
     assert np.array_equal(ends, found.first[1:] + np.arange(1, len(texts) + 1)) and (tokens[ends - 1] == katz.END).all()
+
+
+def test_only_weights_and_scores_shuffle_the_texts(spark, monkeypatch):
+    shuffles = []
+
+    def apart(tables, key, name, stored=katz._apart):
+        if name == "katz-requests":
+            plans = [table._jdf.queryExecution().executedPlan().toString() for table in tables]
+            shuffles.append([plan.count("Exchange hashpartitioning") for plan in plans])
+        return stored(tables, key, name)
+
+    monkeypatch.setattr(katz, "_apart", apart)
+    assert katz.score_documents(spark.createDataFrame(list(enumerate(TEXTS)), SCHEMA)).count() == len(TEXTS)
+    counts, weights = [0], [1]
+    assert shuffles == [counts, counts, weights, counts, weights]
+
+
+def test_keys_that_share_their_high_bits_are_numbered_apart():
+    keys = np.array([1 << 63, 7, 5, 7, 6, 5, 0], dtype=np.uint64)
+    distinct, places = katz._numbered(keys)
+    assert distinct.tolist() == [0, 5, 6, 7, 1 << 63]
+    assert distinct[places].tolist() == keys.tolist()
