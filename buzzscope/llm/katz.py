@@ -44,8 +44,8 @@ DISCOUNTED = 5
 SLICE_BYTES = 8 << 20
 #: About how many sequences a bucket is sent.
 BUCKET_SIZE = 1 << 20
-#: With more tokens than this, slices and buckets are worked off in so many portions:
-#: only one of them is in a shuffle at a time.
+#: With more tokens than this, slices with their answers, and what they ask about weights,
+#: are worked off in so many portions: only one of them is in a shuffle at a time.
 WHOLE_SIZE = 1 << 25
 PORTIONS = 4
 
@@ -420,23 +420,24 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
         known: dict[str, DataFrame] = {}
         levels: list[Level] = []
 
-        def each(make: Callable[[_Slice], Iterator[dict]], schema: str, answers: dict[str, DataFrame]) -> list[DataFrame]:
-            parts = zip(*[_portions(table, portions) for table in (slices, *answers.values())], strict=True)
-            return [_each(part, dict(zip(answers, found, strict=True)), make, schema) for part, *found in parts]
+        def each(make: Callable[[_Slice], Iterator[dict]], schema: str) -> list[DataFrame]:
+            parts = zip(*[_portions(table, portions) for table in (slices, *known.values())], strict=True)
+            return [_each(part, dict(zip(known, found, strict=True)), make, schema) for part, *found in parts]
 
         def ask(name: str, requests: list[DataFrame], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
-            with _apart(requests, "bucket", "katz-requests") as sent:
-                found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in _portions(sent, portions)]
-                known[name] = tables.enter_context(_apart(found, "slice", name.replace("_", "-")))
+            found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in requests]
+            known[name] = tables.enter_context(_apart(found, "slice", name.replace("_", "-")))
             totals = known[name].select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
             return [row["n"] for row in sorted(totals, key=lambda row: row["pos"])]
 
         for k in range(1, order + 1):
-            total, distinct, *low = ask(f"counts_{k}", each(_count_requests(k, bits), REQUEST, {}), _counts) or [0] * (DISCOUNTED + 3)
+            counted = _each(slices, {}, _count_requests(k, bits), REQUEST)
+            total, distinct, *low = ask(f"counts_{k}", [counted], _counts) or [0] * (DISCOUNTED + 3)
             levels.append(Level(total, distinct, *discounts(low), low, texts))
             if k > 1:
-                ask(f"weights_{k}", each(_weight_requests(k, levels, bits), REQUEST, known), _weights)
-        scores = saved(each(_scores(levels), SCORES, known), "katz-scores")
+                with _apart(each(_weight_requests(k, levels, bits), REQUEST), "bucket", "katz-requests") as requests:
+                    ask(f"weights_{k}", _portions(requests, portions), _weights)
+        scores = saved(each(_scores(levels), SCORES), "katz-scores")
     return scores, levels
 
 

@@ -150,15 +150,15 @@ def test_only_weights_and_scores_shuffle_the_texts(spark, monkeypatch):
     shuffles = []
 
     def apart(tables, key, name, stored=katz._apart):
-        if name == "katz-requests":
-            plans = [table._jdf.queryExecution().executedPlan().toString() for table in tables]
-            shuffles.append([plan.count("Exchange hashpartitioning") for plan in plans])
+        frames = tables if isinstance(tables, list) else [tables]
+        plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
+        shuffles.append((name, sum(plan.count("Exchange hashpartitioning(slice") for plan in plans)))
         return stored(tables, key, name)
 
     monkeypatch.setattr(katz, "_apart", apart)
     assert katz.score_documents(spark.createDataFrame(list(enumerate(TEXTS)), SCHEMA)).count() == len(TEXTS)
-    counts, weights = [0], [1]
-    assert shuffles == [counts, counts, weights, counts, weights]
+    assert {name for name, n in shuffles if n} == {"katz-requests"}
+    assert [n for _, n in shuffles if n] == [1, 1]
 
 
 def test_keys_that_share_their_high_bits_are_numbered_apart():
