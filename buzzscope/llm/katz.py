@@ -420,9 +420,9 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
         known: dict[str, DataFrame] = {}
         levels: list[Level] = []
 
-        def each(make: Callable[[_Slice], Iterator[dict]], schema: str) -> list[DataFrame]:
-            parts = zip(*[_portions(table, portions) for table in (slices, *known.values())], strict=True)
-            return [_each(part, dict(zip(known, found, strict=True)), make, schema) for part, *found in parts]
+        def each(make: Callable[[_Slice], Iterator[dict]], schema: str, names: list[str]) -> list[DataFrame]:
+            parts = zip(*[_portions(table, portions) for table in (slices, *map(known.get, names))], strict=True)
+            return [_each(part, dict(zip(names, found, strict=True)), make, schema) for part, *found in parts]
 
         def ask(name: str, requests: list[DataFrame], answer: Callable[[pa.Table], pa.Table]) -> list[int]:
             found = [part.groupBy("bucket").applyInArrow(answer, ANSWER) for part in requests]
@@ -434,10 +434,12 @@ def score(rows: DataFrame, order: int = ORDER) -> tuple[DataFrame, list[Level]]:
             counted = _each(slices, {}, _count_requests(k, bits), REQUEST)
             total, distinct, *low = ask(f"counts_{k}", [counted], _counts) or [0] * (DISCOUNTED + 3)
             levels.append(Level(total, distinct, *discounts(low), low, texts))
-            if k > 1:
-                with _apart(each(_weight_requests(k, levels, bits), REQUEST), "bucket", "katz-requests") as requests:
-                    ask(f"weights_{k}", _portions(requests, portions), _weights)
-        scores = saved(each(_scores(levels), SCORES), "katz-scores")
+        for k in range(2, order + 1):
+            needed = [f"counts_{i}" for i in range(1, k + 1)] + [f"weights_{i}" for i in range(2, k)]
+            requests = each(_weight_requests(k, levels[:k], bits), REQUEST, needed)
+            with _apart(requests, "bucket", "katz-requests") as sent:
+                ask(f"weights_{k}", _portions(sent, portions), _weights)
+        scores = saved(each(_scores(levels), SCORES, list(known)), "katz-scores")
     return scores, levels
 
 
